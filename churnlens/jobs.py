@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.plans import cleaning, reports
+from churnlens.plans import accounts, audits, breakdowns, cleaning, current_state, reports
 from churnlens.session import fresh_dir
-from churnlens.sources.tables import read_extract
+from churnlens.sources.schemas import clean_schema, quarantine_schema
+from churnlens.sources.sinks import write_table
+from churnlens.sources.tables import EXTRACT, read_changes, read_extract, table_path
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +38,6 @@ def clean_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the extract rows cleaning rejects to a quarantine table and return them."""
-    from churnlens.sources.schemas import quarantine_schema
-    from churnlens.sources.sinks import write_table
-
     rejected = cleaning.quarantine_invalid_subscribers(read_extract(spark, data_dir))
     path = write_table(rejected, f"{fresh_dir(spark, 'quarantine')}/quarantine_subscribers")
     return spark.read.schema(quarantine_schema()).parquet(path)
@@ -119,3 +118,152 @@ def internet_type_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost revenue of month-to-month internet customers: the headline report."""
     return reports.high_risk_segments(cleaned(spark, data_dir))
+
+
+# Checks on the raw extract ------------------------------------------------------------
+
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered in the extract."""
+    return audits.row_count(read_extract(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten delivered rows by subscriber and export time."""
+    return audits.preview_rows(read_extract(spark, data_dir))
+
+
+def null_total_charges_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered rows with no billed total."""
+    return audits.null_total_charges_audit(read_extract(spark, data_dir))
+
+
+def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types of the numeric columns as delivered and after cleaning."""
+    raw = spark.read.parquet(table_path(data_dir, EXTRACT))
+    return audits.column_types(spark, raw, cleaned(spark, data_dir))
+
+
+def service_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone service, internet service and churn of every cleaned row."""
+    return cleaned(spark, data_dir).select("phone_service", "internet_service", "churn")
+
+
+def extract_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered rows per export day."""
+    return audits.extract_arrival_profile(read_extract(spark, data_dir))
+
+
+def subscriber_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, blank, untrimmed, distinct and unparseable values per extract column."""
+    return audits.subscriber_quality_profile(read_extract(spark, data_dir))
+
+
+def duplicate_subscriber_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers delivered more than once."""
+    return audits.duplicate_subscriber_audit(read_extract(spark, data_dir))
+
+
+# Finer breakdowns ----------------------------------------------------------------------
+
+def churn_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per value of every categorical attribute."""
+    return breakdowns.churn_by_attribute(cleaned(spark, data_dir))
+
+
+def churn_by_contract_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per contract and tenure band."""
+    return breakdowns.churn_by_contract_tenure(cleaned(spark, data_dir))
+
+
+def churn_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rates with all subtotals over contract, band and internet service."""
+    return breakdowns.churn_rate_cube(cleaned(spark, data_dir))
+
+
+def addon_count_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate by number of add-ons held."""
+    return breakdowns.addon_count_churn(cleaned(spark, data_dir))
+
+
+def churn_by_tenure_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per whole month of tenure."""
+    return breakdowns.churn_by_tenure_month(cleaned(spark, data_dir))
+
+
+def churn_by_charge_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and lost revenue per monthly-charge band of 20."""
+    return breakdowns.churn_by_charge_band(cleaned(spark, data_dir))
+
+
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers retained after each month of tenure."""
+    return breakdowns.retention_curve(cleaned(spark, data_dir))
+
+
+def retention_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retained first-year month-to-month internet subscribers to target."""
+    return breakdowns.retention_target_list(cleaned(spark, data_dir))
+
+
+# Billing accounts ----------------------------------------------------------------------
+
+def revenue_at_risk_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn and lost revenue per billing account."""
+    return accounts.revenue_at_risk_by_account(cleaned(spark, data_dir))
+
+
+def top_accounts_by_lost_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty accounts losing the most revenue to churn."""
+    return accounts.top_accounts_by_lost_revenue(cleaned(spark, data_dir))
+
+
+def churn_by_account_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate by number of lines on the billing account."""
+    return accounts.churn_by_account_size(cleaned(spark, data_dir))
+
+
+# Current state after the change feed ---------------------------------------------------
+
+def current_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current subscriber state (lazy, not written)."""
+    return current_state.merge_subscriber_changes(cleaned(spark, data_dir),
+                                                  read_changes(spark, data_dir))
+
+
+def merge_subscriber_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current subscriber state as a table and return it."""
+    merged = current_subscribers(spark, data_dir)
+    path = write_table(merged, f"{fresh_dir(spark, 'current_state')}/current_subscribers")
+    return spark.read.schema(merged.schema).parquet(path)
+
+
+def current_churn_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per contract on the current state."""
+    return reports.churn_by_contract(current_subscribers(spark, data_dir))
+
+
+def current_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churned against retained revenue on the current state."""
+    return reports.revenue_impact(current_subscribers(spark, data_dir))
+
+
+def current_high_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline lost-revenue breakdown on the current state."""
+    return reports.high_risk_segments(current_subscribers(spark, data_dir))
+
+
+def contract_migration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers whose contract changed since the snapshot, by old and new contract."""
+    return current_state.contract_migration_counts(cleaned(spark, data_dir),
+                                                   read_changes(spark, data_dir))
+
+
+def monthly_churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn events per calendar month from the change feed."""
+    return current_state.monthly_churn_events(read_changes(spark, data_dir))
+
+
+def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies, orphans, stale, late and empty changes per field of the change feed."""
+    return current_state.change_feed_audit(read_extract(spark, data_dir),
+                                           read_changes(spark, data_dir))
