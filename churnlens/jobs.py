@@ -12,7 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.plans import accounts, audits, breakdowns, cleaning, current_state, reports
+from churnlens.plans import (
+    accounts,
+    approximate,
+    audits,
+    breakdowns,
+    cleaning,
+    current_state,
+    modeling,
+    publish,
+    reports,
+)
 from churnlens.session import fresh_dir
 from churnlens.sources.schemas import clean_schema, quarantine_schema
 from churnlens.sources.sinks import write_table
@@ -267,3 +277,50 @@ def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies, orphans, stale, late and empty changes per field of the change feed."""
     return current_state.change_feed_audit(read_extract(spark, data_dir),
                                            read_changes(spark, data_dir))
+
+
+# Publishing -----------------------------------------------------------------------------
+
+def publish_churn_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the extract once, publish the fifteen reports, return (report, row_count)."""
+    out_root = fresh_dir(spark, "published")
+    clean, _ = cleaning.write_clean_subscribers(spark, read_extract(spark, data_dir), out_root)
+    return publish.publish_reports(spark, clean, f"{out_root}/reports")
+
+
+# Approximate summaries ----------------------------------------------------------------
+
+def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate charge quantiles of churned and retained customers."""
+    return approximate.approx_charge_quantiles(cleaned(spark, data_dir))
+
+
+def approx_distinct_customers_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct customers per contract."""
+    return approximate.approx_distinct_customers_by_contract(cleaned(spark, data_dir))
+
+
+# Models ---------------------------------------------------------------------------------
+
+def churn_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and apply the churn model; scores of every subscriber.
+
+    The holdout ROC AUC is written beside the model as ``metrics``.
+    """
+    run = fresh_dir(spark, "propensity")
+    result = modeling.churn_propensity(cleaned(spark, data_dir), f"{run}/model")
+    (spark.createDataFrame([(float(result.holdout_auc),)], "holdout_auc double")
+     .write.mode("errorifexists").json(f"{run}/metrics"))
+    return result.scores
+
+
+def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber attributes ranked by how much they tell about churn."""
+    return modeling.churn_driver_ranking(cleaned(spark, data_dir))
+
+
+def subscriber_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behavioural segments of subscribers; writes the assignments, returns the profiles."""
+    assignments, profile = modeling.subscriber_clusters(cleaned(spark, data_dir))
+    write_table(assignments, f"{fresh_dir(spark, 'segments')}/subscriber_segments")
+    return profile
