@@ -1,6 +1,7 @@
 """Column expressions shared by every job: text cleaning, numeral checks, exact metrics."""
 
 from churnlens.functions.metrics import (
+    churned_flag,
     count_if,
     exact_mean,
     exact_pct,
@@ -13,6 +14,7 @@ from churnlens.functions.text import clean_text, fold_yes_no, is_plain_numeral,
 from churnlens.functions.time import utc_date, utc_month
 
 __all__ = [
+    "churned_flag",
     "clean_text",
     "count_if",
     "exact_mean",

@@ -29,8 +29,17 @@ def _col(c: Column | str) -> Column:
 
 
 def is_churned(churn: Column | str = "churn") -> Column:
-    """True only for churn exactly 'Yes'; NULL and every other value are not churned."""
-    return F.coalesce(_col(churn) == F.lit("Yes"), F.lit(False))
+    """churn exactly 'Yes'.
+
+    NULL for a NULL churn, which filters and conditional counts treat as not
+    churned; kept a plain equality so that Spark can push it into the scan.
+    """
+    return _col(churn) == F.lit("Yes")
+
+
+def churned_flag(churn: Column | str = "churn") -> Column:
+    """True for churn exactly 'Yes', False for anything else, NULL included."""
+    return F.coalesce(is_churned(churn), F.lit(False))
 
 
 def count_if(pred: Column) -> Column:

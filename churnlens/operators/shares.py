@@ -45,14 +45,16 @@ def with_shares(agg: DataFrame, shares: Mapping[str, str], scale: int = 0,
     ``scale`` is the decimal scale of the columns (0 for counts, 2 for money).
     The share is NULL when the grand total is 0 or NULL.
     """
-    totals = grand_totals(agg, sorted(set(shares.values())), over=over)
-    return agg.withColumns({name: exact_pct(F.col(col), totals[col], scale)
-                            for name, col in shares.items()})
+    columns = sorted(set(shares.values()))
+    totals = grand_totals(agg, columns, over=over)
+    with_totals = agg.withColumns({f"_total_{c}": totals[c] for c in columns})
+    out = with_totals.withColumns({name: exact_pct(F.col(col), F.col(f"_total_{col}"), scale)
+                                   for name, col in shares.items()})
+    return out.drop(*[f"_total_{c}" for c in columns])
 
 
 def with_minimum(agg: DataFrame, column: str, name: str, over: str = "window") -> DataFrame:
     """Add ``name``, the smallest ``column`` over every row of ``agg``."""
     if over == "window":
         return agg.withColumn(name, F.min(column).over(_all_rows()))
-    lowest = agg.agg(F.min(column)).scalar()
-    return agg.withColumn(name, lowest)
+    return agg.withColumn(name, agg.agg(F.min(column)).scalar())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.metrics import MONEY, REPORT, exact_pct, is_churned
+from churnlens.functions.metrics import MONEY, REPORT, churned_flag, exact_pct
 from churnlens.operators.rates import outcome_rate
 from churnlens.operators.shares import with_shares
 from churnlens.plans.reports import band_order, churned
@@ -174,7 +174,7 @@ def latest_rows(clean: DataFrame, key: str = "subscriber_id",
 def retention_target_list(clean: DataFrame) -> DataFrame:
     """Retained first-year month-to-month internet subscribers, highest charge first."""
     latest = latest_rows(clean)
-    keep = (~is_churned(F.col("churn"))
+    keep = (~churned_flag(F.col("churn"))
             & (F.col("contract") == "Month-to-month")
             & F.col("internet_service").isin("DSL", "Fiber optic")
             & (F.col("tenure_segment") == "New (Less than 1 year)"))
