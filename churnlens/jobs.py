@@ -215,6 +215,16 @@ def retention_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.retention_target_list(cleaned(spark, data_dir))
 
 
+def revenue_at_risk_by_contract_internet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue lost to churn by contract and internet type."""
+    return breakdowns.revenue_at_risk_by_contract_internet(cleaned(spark, data_dir))
+
+
+def churned_share_by_internet_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each internet type's share of churned customers and lost revenue."""
+    return breakdowns.churned_share_by_internet_type(cleaned(spark, data_dir))
+
+
 # Billing accounts ----------------------------------------------------------------------
 
 def revenue_at_risk_by_account(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.metrics import MONEY, REPORT, churned_flag, exact_pct
 from churnlens.operators.rates import outcome_rate
+from churnlens.operators.revenue import loss_attribution
 from churnlens.operators.shares import with_shares
 from churnlens.plans.reports import band_order, churned
 
@@ -157,6 +158,35 @@ def retention_curve(clean: DataFrame) -> DataFrame:
             .orderBy("tenure_month"))
 
 
+def revenue_at_risk_by_contract_internet(clean: DataFrame) -> DataFrame:
+    """Revenue lost to churn by contract and internet type, largest share first.
+
+    Gives exactly, in one row, figures such as the month-to-month fiber share of
+    all lost revenue, which otherwise has to be added up from rounded per-band rows.
+    """
+    keys = ["contract", "internet_service"]
+    return (loss_attribution(clean, churned(), keys, "monthly_charges")
+            .orderBy(F.desc_nulls_last("pct_of_revenue_lost"),
+                     *[F.asc_nulls_first(k) for k in keys]))
+
+
+def churned_share_by_internet_type(clean: DataFrame) -> DataFrame:
+    """Per internet type: churn rate, and its share of all churned customers and lost revenue."""
+    agg = clean.groupBy("internet_service").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum(F.when(churned(), 1).otherwise(0)).cast("bigint").alias("churned"),
+        F.coalesce(F.sum(F.when(churned(), F.col("monthly_charges"))),
+                   F.lit(0).cast(MONEY)).alias("_lost"))
+    agg = with_shares(agg, {"pct_of_churned": "churned"})
+    agg = with_shares(agg, {"pct_of_revenue_lost": "_lost"}, scale=2)
+    return (agg.select("internet_service", "customers", "churned",
+                       exact_pct(F.col("churned"), F.col("customers")).alias("churn_rate"),
+                       "pct_of_churned",
+                       F.col("_lost").cast(REPORT).alias("monthly_revenue_lost"),
+                       "pct_of_revenue_lost")
+            .orderBy(F.desc_nulls_last("pct_of_churned"), F.asc_nulls_first("internet_service")))
+
+
 def latest_rows(clean: DataFrame, key: str = "subscriber_id",
                 order: str = "extracted_at") -> DataFrame:
     """Per ``key``, the row with the latest ``order`` value.
@@ -193,7 +223,9 @@ __all__ = [
     "churn_by_contract_tenure",
     "churn_by_tenure_month",
     "churn_rate_cube",
+    "churned_share_by_internet_type",
     "latest_rows",
     "retention_curve",
     "retention_target_list",
+    "revenue_at_risk_by_contract_internet",
 ]
