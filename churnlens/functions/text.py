@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 # or a fraction alone.  "N/A", "1O", "$49.90", "45,10", "NaN" and "#VALUE!" are not.
 PLAIN_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
 
+# The same numeral as delivered: surrounding spaces allowed, and empty or blank text
+# (a missing number) accepted too.  One match replaces trim, empty check and numeral check.
+DELIVERED_NUMERAL = r"^ *([+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+))? *$"
+
+# A delivered numeral with at most ten digits before the point once leading zeros are
+# dropped: the most a decimal(12,2) holds.
+DELIVERED_MONEY = r"^ *([+-]?(0*[0-9]{1,10}(\.[0-9]+)?|\.[0-9]+))? *$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -318,7 +318,7 @@ def churn_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The holdout ROC AUC is written beside the model as ``metrics``.
     """
     run = fresh_dir(spark, "propensity")
-    result = modeling.churn_propensity(cleaned(spark, data_dir), f"{run}/model")
+    result = modeling.churn_propensity(cleaned(spark, data_dir), run)
     (spark.createDataFrame([(float(result.holdout_auc),)], "holdout_auc double")
      .write.mode("errorifexists").json(f"{run}/metrics"))
     return result.scores
@@ -331,6 +331,7 @@ def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscriber_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behavioural segments of subscribers; writes the assignments, returns the profiles."""
-    assignments, profile = modeling.subscriber_clusters(cleaned(spark, data_dir))
-    write_table(assignments, f"{fresh_dir(spark, 'segments')}/subscriber_segments")
+    run = fresh_dir(spark, "segments")
+    assignments, profile = modeling.subscriber_clusters(cleaned(spark, data_dir), run_dir=run)
+    write_table(assignments, f"{run}/subscriber_segments")
     return profile

@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from churnlens.functions.metrics import MONEY
-from churnlens.functions.text import PLAIN_NUMERAL, clean_text, fold_yes_no
+from churnlens.functions.text import (
+    DELIVERED_MONEY,
+    DELIVERED_NUMERAL,
+    clean_text,
+    fold_yes_no,
+)
 from churnlens.sources.schemas import EXTRACT_SCHEMA, NUMERIC_TEXT_COLUMNS, clean_schema
 from churnlens.sources.sinks import write_table
 
@@ -78,10 +83,22 @@ def _parsed(column: str) -> Column:
     return text.try_cast(target)
 
 
+# Shortest delivered money text that can round past the largest decimal(12,2):
+# ten nines and a fraction of at least .995, as in "9999999999.995".
+_MONEY_ROUNDING_RISK = 14
+
+
 def _valid(column: str) -> Column:
-    """NULL or blank, or a plain numeral that fits the cleaned type."""
-    text = clean_text(column)
-    return text.isNull() | (text.rlike(PLAIN_NUMERAL) & _parsed(column).isNotNull())
+    """NULL, empty or blank, or a plain numeral (spaces around it allowed) that fits its type.
+
+    One regular expression on the delivered text decides almost every row; only
+    money text long enough to overflow ``decimal(12,2)`` by rounding is also cast.
+    """
+    raw = F.col(column)
+    if column == "tenure":
+        return raw.isNull() | raw.rlike(DELIVERED_NUMERAL)
+    fits = (F.length(raw) < _MONEY_ROUNDING_RISK) | _parsed(column).isNotNull()
+    return raw.isNull() | (raw.rlike(DELIVERED_MONEY) & (fits | (F.trim(raw) == "")))
 
 
 def reject_reason() -> Column:

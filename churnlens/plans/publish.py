@@ -11,6 +11,7 @@ replaces every table with the same rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -23,20 +24,29 @@ PUBLISHED_SCHEMA = StructType([StructField("report", StringType(), False),
 
 TABLE_PREFIX = "churn_report_"
 
+# Reports are small, independent jobs; this many are submitted to Spark at once.
+CONCURRENT_REPORTS = 4
+
 
 def publish_reports(spark: SparkSession, clean: DataFrame, out_dir: str,
                     reports: Mapping[str, Callable[[DataFrame], DataFrame]] = REPORTS,
-                    table_prefix: str | None = TABLE_PREFIX) -> DataFrame:
+                    table_prefix: str | None = TABLE_PREFIX,
+                    concurrency: int = CONCURRENT_REPORTS) -> DataFrame:
     """Write each report over ``clean`` to ``out_dir/<report>``; one row per report.
 
     ``row_count`` is counted on the table as written.  With ``table_prefix``,
-    catalog table ``<prefix><report>`` is pointed at each new version.
+    catalog table ``<prefix><report>`` is pointed at each new version.  Reports
+    are written ``concurrency`` at a time, as separate Spark jobs that share the
+    cluster, and are listed in the order given.
     """
-    published = []
-    for name, report in reports.items():
+    def publish_one(item):
+        name, report = item
         table = f"{table_prefix}{name}" if table_prefix else None
         path = write_table(report(clean), f"{out_dir.rstrip('/')}/{name}", name=table)
-        published.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        published = list(pool.map(publish_one, reports.items()))
     return spark.createDataFrame(published, PUBLISHED_SCHEMA)
 
 

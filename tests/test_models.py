@@ -47,7 +47,7 @@ def test_distinct_customers_within_five_percent(clean):
 
 
 def test_propensity_model_is_saved_and_beats_the_auc_floor(clean, scratch_dir):
-    result = modeling.churn_propensity(clean, f"{scratch_dir}/model")
+    result = modeling.churn_propensity(clean, f"{scratch_dir}/run")
     assert result.holdout_auc >= 0.70
     scores = result.scores.collect()
     assert len(scores) == latest_rows(clean).count()
