@@ -34,6 +34,17 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_subscribers(read_extract(spark, data_dir))
 
 
+def cleaned_without_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows without the free-text ``agent_notes``, for jobs that never report them.
+
+    Jobs that pick each subscriber's latest row shuffle whole rows, and the
+    notes are most of a row's bytes.  The pick compares columns in table order
+    and the notes come last but for the tenure band, which follows from tenure,
+    so leaving them out changes no other value of the picked row.
+    """
+    return cleaned(spark, data_dir).drop("agent_notes")
+
+
 # Cleaning and quarantine -------------------------------------------------------------
 
 def clean_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +223,7 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retained first-year month-to-month internet subscribers to target."""
-    return breakdowns.retention_target_list(cleaned(spark, data_dir))
+    return breakdowns.retention_target_list(cleaned_without_notes(spark, data_dir))
 
 
 def revenue_at_risk_by_contract_internet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,10 +255,11 @@ def churn_by_account_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Current state after the change feed ---------------------------------------------------
 
-def current_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current subscriber state (lazy, not written)."""
-    return current_state.merge_subscriber_changes(cleaned(spark, data_dir),
-                                                  read_changes(spark, data_dir))
+def current_subscribers(spark: SparkSession, data_dir: str,
+                        with_notes: bool = True) -> DataFrame:
+    """Current subscriber state (lazy, not written); ``with_notes=False`` leaves out the notes."""
+    clean = cleaned(spark, data_dir) if with_notes else cleaned_without_notes(spark, data_dir)
+    return current_state.merge_subscriber_changes(clean, read_changes(spark, data_dir))
 
 
 def merge_subscriber_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,22 +271,22 @@ def merge_subscriber_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_churn_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate per contract on the current state."""
-    return reports.churn_by_contract(current_subscribers(spark, data_dir))
+    return reports.churn_by_contract(current_subscribers(spark, data_dir, with_notes=False))
 
 
 def current_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churned against retained revenue on the current state."""
-    return reports.revenue_impact(current_subscribers(spark, data_dir))
+    return reports.revenue_impact(current_subscribers(spark, data_dir, with_notes=False))
 
 
 def current_high_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline lost-revenue breakdown on the current state."""
-    return reports.high_risk_segments(current_subscribers(spark, data_dir))
+    return reports.high_risk_segments(current_subscribers(spark, data_dir, with_notes=False))
 
 
 def contract_migration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers whose contract changed since the snapshot, by old and new contract."""
-    return current_state.contract_migration_counts(cleaned(spark, data_dir),
+    return current_state.contract_migration_counts(cleaned_without_notes(spark, data_dir),
                                                    read_changes(spark, data_dir))
 
 
@@ -318,7 +330,7 @@ def churn_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The holdout ROC AUC is written beside the model as ``metrics``.
     """
     run = fresh_dir(spark, "propensity")
-    result = modeling.churn_propensity(cleaned(spark, data_dir), run)
+    result = modeling.churn_propensity(cleaned_without_notes(spark, data_dir), run)
     (spark.createDataFrame([(float(result.holdout_auc),)], "holdout_auc double")
      .write.mode("errorifexists").json(f"{run}/metrics"))
     return result.scores
@@ -326,12 +338,13 @@ def churn_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriber attributes ranked by how much they tell about churn."""
-    return modeling.churn_driver_ranking(cleaned(spark, data_dir))
+    return modeling.churn_driver_ranking(cleaned_without_notes(spark, data_dir))
 
 
 def subscriber_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behavioural segments of subscribers; writes the assignments, returns the profiles."""
     run = fresh_dir(spark, "segments")
-    assignments, profile = modeling.subscriber_clusters(cleaned(spark, data_dir), run_dir=run)
+    assignments, profile = modeling.subscriber_clusters(cleaned_without_notes(spark, data_dir),
+                                                        run_dir=run)
     write_table(assignments, f"{run}/subscriber_segments")
     return profile
