@@ -221,6 +221,16 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.retention_curve(cleaned(spark, data_dir))
 
 
+def retention_curve_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenure retention curve of each contract type."""
+    return breakdowns.retention_curve_by_contract(cleaned(spark, data_dir))
+
+
+def churn_by_payment_within_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per payment method inside each contract type."""
+    return breakdowns.churn_by_payment_within_contract(cleaned(spark, data_dir))
+
+
 def retention_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retained first-year month-to-month internet subscribers to target."""
     return breakdowns.retention_target_list(cleaned_without_notes(spark, data_dir))

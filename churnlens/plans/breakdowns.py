@@ -7,6 +7,8 @@ and input partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,19 +134,48 @@ def retention_curve(clean: DataFrame) -> DataFrame:
     per month before the months are laid out, so only a few dozen rows meet in
     the final window however large the table is.
     """
+    return retention_curves(clean, ())
+
+
+def retention_curve_by_contract(clean: DataFrame) -> DataFrame:
+    """The tenure retention curve of each contract type separately.
+
+    Month-to-month customers can leave any month while annual contracts bind
+    them for a year or two, so one curve over everybody mixes very different
+    shapes; per contract each curve runs from month 0 to the contract's longest
+    tenure.
+    """
+    return retention_curves(clean, ("contract",))
+
+
+def retention_curves(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Product-limit retention curves, one per group of ``keys`` (one curve with no keys).
+
+    Rows are counted per (group, month) first, so the windows that lay out the
+    curves see one row per group and month, not one per customer.  A NULL key
+    is a group of its own.
+    """
+    keys = list(keys)
     months = clean.where(F.col("tenure") >= 0).select(
-        F.floor("tenure").cast("int").alias("m"), churned().alias("_c"))
-    per_month = months.groupBy("m").agg(
+        *keys, F.floor("tenure").cast("int").alias("m"), churned().alias("_c"))
+    per_month = months.groupBy(*keys, "m").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.when(F.col("_c"), 1).otherwise(0)).cast("bigint").alias("_churned"))
-    span = per_month.agg(F.max("m").alias("_max"))
+    span = per_month.groupBy(*keys).agg(F.max("m").alias("_max"))
     grid = span.where(F.col("_max").isNotNull()).select(
-        F.explode(F.sequence(F.lit(0), F.col("_max"))).alias("tenure_month"))
-    joined = grid.join(per_month, grid.tenure_month == per_month.m, "left")
-    later = Window.orderBy(F.desc("tenure_month")).rowsBetween(Window.unboundedPreceding, 0)
-    upto = Window.orderBy("tenure_month").rowsBetween(Window.unboundedPreceding, 0)
+        *keys, F.explode(F.sequence(F.lit(0), F.col("_max"))).alias("tenure_month"))
+    g, p = grid.alias("g"), per_month.alias("p")
+    on = F.col("g.tenure_month") == F.col("p.m")
+    for k in keys:
+        on = on & F.col(f"g.{k}").eqNullSafe(F.col(f"p.{k}"))
+    joined = g.join(p, on, "left").select(*[F.col(f"g.{k}").alias(k) for k in keys],
+                                          "g.tenure_month", "p._n", "p._churned")
+    later = (Window.partitionBy(*keys).orderBy(F.desc("tenure_month"))
+             .rowsBetween(Window.unboundedPreceding, 0))
+    upto = (Window.partitionBy(*keys).orderBy("tenure_month")
+            .rowsBetween(Window.unboundedPreceding, 0))
     curve = joined.select(
-        "tenure_month",
+        *keys, "tenure_month",
         F.coalesce(F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(later), F.lit(0))
         .cast("bigint").alias("at_risk"),
         F.coalesce(F.col("_churned"), F.lit(0)).cast("bigint").alias("churned"),
@@ -154,8 +185,31 @@ def retention_curve(clean: DataFrame) -> DataFrame:
     zero_seen = F.max(F.when(F.col("_f") <= 0, 1).otherwise(0)).over(upto)
     log_sum = F.sum(F.when(F.col("_f") > 0, F.log(F.col("_f"))).otherwise(0.0)).over(upto)
     share = F.when(zero_seen == 1, F.lit(0.0)).otherwise(F.least(F.lit(1.0), F.exp(log_sum)))
-    return (curve.select("tenure_month", "at_risk", "churned", share.alias("retained_share"))
-            .orderBy("tenure_month"))
+    return (curve.select(*keys, "tenure_month", "at_risk", "churned",
+                         share.alias("retained_share"))
+            .orderBy(*[F.asc_nulls_first(k) for k in keys], "tenure_month"))
+
+
+def churn_by_payment_within_contract(clean: DataFrame) -> DataFrame:
+    """Churn rate per payment method inside each contract type, against the contract's rate.
+
+    Electronic-check payers churn most and are mostly on month-to-month
+    contracts, so the one-way splits cannot tell the two effects apart.  Holding
+    the contract fixed does: ``rate_vs_contract`` is the pair's churn rate minus
+    that of its whole contract, in points.  The contract totals are summed over
+    the few (contract, payment method) rows of one aggregation.
+    """
+    pairs = outcome_rate(clean, churned(), ["contract", "payment_method"])
+    per_contract = Window.partitionBy("contract")
+    contract_rate = exact_pct(F.sum("churned").over(per_contract),
+                              F.sum("customers").over(per_contract))
+    return (pairs.withColumn("contract_churn_rate", contract_rate)
+            .select("contract", "payment_method", "customers", "churned", "churn_rate",
+                    "contract_churn_rate",
+                    (F.col("churn_rate") - F.col("contract_churn_rate")).cast(REPORT)
+                    .alias("rate_vs_contract"))
+            .orderBy(F.asc_nulls_first("contract"), F.desc("churn_rate"),
+                     F.asc_nulls_first("payment_method")))
 
 
 def revenue_at_risk_by_contract_internet(clean: DataFrame) -> DataFrame:
@@ -225,7 +279,10 @@ __all__ = [
     "churn_rate_cube",
     "churned_share_by_internet_type",
     "latest_rows",
+    "churn_by_payment_within_contract",
     "retention_curve",
+    "retention_curve_by_contract",
+    "retention_curves",
     "retention_target_list",
     "revenue_at_risk_by_contract_internet",
 ]
