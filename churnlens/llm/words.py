@@ -82,7 +82,8 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     if len(words) < size:
         return mix(run_hashes(words, len(words)) + np.uint64(len(words)))
-    return np.unique(run_hashes(words, size))
+    found = np.sort(run_hashes(words, size))
+    return found[np.concatenate(([True], found[1:] != found[:-1]))]
 
 
 def utf8(text: str | None) -> bytes:
