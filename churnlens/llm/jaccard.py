@@ -30,6 +30,7 @@ from churnlens.llm.words import mix, shingles, slices, utf8, word_hashes
 U8 = np.uint64
 _SLICE = 4_000_000  # bytes of text packed at a time
 _PART = 2_000_000  # hashes that meet in one task
+_PARTS = 64  # and in how many tasks at least, so that a small corpus keeps a cluster busy, too
 _GROUP = 150_000  # tokens of a group of similar sets
 _COMMON = 1 << 18  # most tokens that are told apart as common
 
@@ -194,7 +195,7 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     digest = stored(_sets(rows, words), "shingle-sets")
-    parts = max(1, -(-(digest.agg(F.sum("n")).first()[0] or 0) // _PART))
+    parts = max(_PARTS, -(-(digest.agg(F.sum("n")).first()[0] or 0) // _PART))
     sizes = digest.where("n > 0").groupBy("set_key").agg(F.first("n").alias("n"), F.min("id").alias("least"))
     able = _shared(rows, words, parts).join(sizes, "set_key").where(F.col("bytes") / 8 * 100 >= F.col("n") * percent)
     sets = stored(able.select("set_key", "n", "found").mapInArrow(_members, _MEMBER), "similar-sets")
