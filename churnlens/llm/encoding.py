@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 
 _KEEP = 400_000  # words remembered by one Python worker
 #: A white-space character goes with the word behind it; further ones before it stand alone.
@@ -49,7 +50,7 @@ class Encoder:
         """Encode the units not yet known."""
         if len(self.known) > _KEEP:
             self.known.clear()
-        new = list(units - self.known.keys())
+        new = [u for u in units if u not in self.known]
         for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[unit] = _bytes(found.ids)
 
@@ -63,7 +64,7 @@ class Encoder:
 
 
 def _bytes(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @functools.lru_cache(maxsize=2)
