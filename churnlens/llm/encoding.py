@@ -11,9 +11,11 @@ import os
 import re
 import struct
 
-_KEEP = 400_000  # words remembered by one Python worker
+_KEEP = 1_000_000  # words remembered by one Python worker
 #: A white-space character goes with the word behind it; further ones before it stand alone.
 _SPACED = re.compile(r"\s\S+|\S+|\s+(?=\s\S)|\s+")
+#: Where a word ends and its punctuation starts.
+_STOP = re.compile(r"(?<=[^\W_])(?=[.,])")
 _SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to Python, not to the tokenizers
 
 
@@ -38,12 +40,19 @@ class Encoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.spaced = not self.tokenizer.encode(" ", add_special_tokens=False).ids == []
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.folds = ids("ÉA b") == ids("éa b")
+        self.parts = not self.spaced and ids("ab.") == ids("ab") + ids(".")
         self.known: dict[str, bytes] = {}
 
     def units(self, text: str) -> list[str] | None:
         """Pieces whose ids do not depend on each other; None if that isn't certain."""
         if _SEPARATORS.search(text) or self.spaced and any(s in text for s in self.special):
             return None
+        if self.folds and "Σ" not in text:  # its lower case depends on its place, but not to the tokenizers
+            text = text.lower()
+        if self.parts:
+            text = _STOP.sub(" ", text)
         return _SPACED.findall(text) if self.spaced else text.split()
 
     def learn(self, units: set[str]) -> None:
