@@ -20,7 +20,7 @@ MONEY = DecimalType(12, 2)
 REPORT = DecimalType(18, 2)
 _WIDE = DecimalType(38, 0)
 # Tenure is averaged in this exact decimal form of the parsed double.
-TENURE_DECIMAL = DecimalType(24, 10)
+TENURE_DECIMAL = DecimalType(28, 10)
 TENURE_SCALE = 10
 
 

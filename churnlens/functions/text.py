@@ -5,31 +5,40 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# All characters that count as white space around a value, line ends and no-break spaces included.
+WHITE_SPACE = (" \t\n\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+               "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
 # A plain decimal numeral: optional sign, then digits with an optional fraction,
 # or a fraction alone.  "N/A", "1O", "$49.90", "45,10", "NaN" and "#VALUE!" are not.
-PLAIN_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
+PLAIN_NUMERAL = r"\A[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)(?![\s\S])"
 
-# The same numeral as delivered: surrounding spaces allowed, and empty or blank text
+# The same numeral as delivered: surrounding white space allowed, and empty or blank text
 # (a missing number) accepted too.  One match replaces trim, empty check and numeral check.
-DELIVERED_NUMERAL = r"^ *([+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+))? *$"
+DELIVERED_NUMERAL = rf"\A[{WHITE_SPACE}]*([+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+))?[{WHITE_SPACE}]*(?![\s\S])"
 
 # A delivered numeral with at most ten digits before the point once leading zeros are
 # dropped: the most a decimal(12,2) holds.
-DELIVERED_MONEY = r"^ *([+-]?(0*[0-9]{1,10}(\.[0-9]+)?|\.[0-9]+))? *$"
+DELIVERED_MONEY = rf"\A[{WHITE_SPACE}]*([+-]?(0*[0-9]{{1,10}}(\.[0-9]+)?|\.[0-9]+))?[{WHITE_SPACE}]*(?![\s\S])"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: Column | str) -> Column:
+    """The text without white space of any kind around it."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def clean_text(c: Column | str) -> Column:
     """Trim surrounding white space; empty text becomes NULL."""
-    return F.nullif(F.trim(_col(c)), F.lit(""))
+    return F.nullif(trimmed(c), F.lit(""))
 
 
 def is_blank(c: Column | str) -> Column:
     """True for text that is empty or only white space (NULL is not blank)."""
-    return F.trim(_col(c)) == F.lit("")
+    return trimmed(c) == F.lit("")
 
 
 def fold_yes_no(c: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from churnlens.functions.text import PLAIN_NUMERAL, clean_text, is_blank
+from churnlens.functions.text import PLAIN_NUMERAL, clean_text, is_blank, trimmed
 from churnlens.functions.time import utc_date
 from churnlens.sources.schemas import EXTRACT_SCHEMA, NUMERIC_TEXT_COLUMNS
 
@@ -89,7 +89,7 @@ def subscriber_quality_profile(extract: DataFrame) -> DataFrame:
     v = F.col("value")
     n = F.col("n")
     blank = F.col("is_text") & v.isNotNull() & is_blank(v)
-    untrimmed = F.col("is_text") & v.isNotNull() & ~is_blank(v) & (v != F.trim(v))
+    untrimmed = F.col("is_text") & v.isNotNull() & ~is_blank(v) & (v != trimmed(v))
     unparseable = (F.col("is_numeric_text") & v.isNotNull() & ~is_blank(v)
                    & ~clean_text(v).rlike(PLAIN_NUMERAL))
 
@@ -110,12 +110,13 @@ def subscriber_quality_profile(extract: DataFrame) -> DataFrame:
 def duplicate_subscriber_audit(extract: DataFrame) -> DataFrame:
     """Subscribers delivered more than once: copies, distinct versions, first and last export.
 
-    Rows are first grouped on every column (NULL equal to NULL), which folds exact
+    Rows are first grouped on a hash of every column (NULL equal to NULL), which folds exact
     copies map-side; the per-subscriber counts then come from those versions.  A
     subscriber delivered very many times therefore never lands whole in one task.
     """
-    columns = [f.name for f in EXTRACT_SCHEMA.fields]
-    versions = extract.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    keys = ("subscriber_id", "extracted_at")
+    others = F.to_json(F.struct(*[f.name for f in EXTRACT_SCHEMA.fields if f.name not in keys]), {"ignoreNullFields": "false"})
+    versions = extract.groupBy(*keys, F.sha2(others, 256).alias("_rest")).agg(F.count(F.lit(1)).alias("_n"))
     per_subscriber = (versions.groupBy("subscriber_id")
                       .agg(F.sum("_n").cast("bigint").alias("copies"),
                            F.count(F.lit(1)).cast("bigint").alias("versions"),

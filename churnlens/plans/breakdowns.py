@@ -67,9 +67,11 @@ def churn_rate_cube(clean: DataFrame) -> DataFrame:
     ``by_<key>`` tells whether a row is grouped on that key; an unchosen key is
     NULL, while a chosen key may itself be NULL.
     """
-    cube = clean.cube(*_CUBE_KEYS).agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.sum(F.when(churned(), 1).otherwise(0)).cast("bigint").alias("churned"),
+    groups = clean.groupBy(*_CUBE_KEYS).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.when(churned(), 1).otherwise(0)).alias("_churned"))
+    cube = groups.cube(*_CUBE_KEYS).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("customers"),
+        F.sum("_churned").cast("bigint").alias("churned"),
         *[F.grouping(k).alias(f"_g_{k}") for k in _CUBE_KEYS],
     )
     flags = [(F.col(f"_g_{k}") == 0).alias(f"by_{k}") for k in _CUBE_KEYS]
@@ -252,7 +254,8 @@ def latest_rows(clean: DataFrame, key: str = "subscriber_id",
     cols = list(clean.columns)
     picked = clean.groupBy(key).agg(
         F.max(F.struct(F.col(order).alias("_order"), F.struct(*cols).alias("_row"))).alias("_pick"))
-    return picked.select("_pick._row.*")
+    # The key itself, not its copy in the row: Spark then knows the rows are dealt out by it.
+    return picked.select(*[F.col(key) if c == key else F.col(f"_pick._row.{c}").alias(c) for c in cols])
 
 
 def retention_target_list(clean: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from churnlens.functions.text import (
     DELIVERED_NUMERAL,
     clean_text,
     fold_yes_no,
+    is_blank,
 )
 from churnlens.sources.schemas import EXTRACT_SCHEMA, NUMERIC_TEXT_COLUMNS, clean_schema
 from churnlens.sources.sinks import write_table
@@ -46,21 +47,6 @@ STANDARD_BANDS: tuple[TenureBand, ...] = (
 
 BAND_LABELS: tuple[str, ...] = tuple(b.label for b in STANDARD_BANDS)
 
-_MAX_BANDS = 1000
-
-
-def bands_from_table(bands: DataFrame) -> tuple[TenureBand, ...]:
-    """Tenure bands from a band dimension table (label, min_months, max_months, sort_position).
-
-    The dimension is a short fixed list; its size is checked before it is
-    brought to the driver to build the banding expression.
-    """
-    rows = (bands.select("label", "min_months", "max_months", "sort_position")
-            .orderBy("sort_position").limit(_MAX_BANDS + 1).collect())
-    if len(rows) > _MAX_BANDS:
-        raise ValueError(f"a tenure band table holds at most {_MAX_BANDS} bands")
-    return tuple(TenureBand(r["label"], r["min_months"], r["max_months"]) for r in rows)
-
 
 def tenure_segment(tenure: Column, bands: Sequence[TenureBand] = STANDARD_BANDS) -> Column:
     """The label of the band holding ``tenure``; NULL when no band holds it.
@@ -98,7 +84,7 @@ def _valid(column: str) -> Column:
     if column == "tenure":
         return raw.isNull() | raw.rlike(DELIVERED_NUMERAL)
     fits = (F.length(raw) < _MONEY_ROUNDING_RISK) | _parsed(column).isNotNull()
-    return raw.isNull() | (raw.rlike(DELIVERED_MONEY) & (fits | (F.trim(raw) == "")))
+    return raw.isNull() | (raw.rlike(DELIVERED_MONEY) & (fits | is_blank(raw)))
 
 
 def reject_reason() -> Column:

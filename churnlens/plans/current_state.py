@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.metrics import MONEY
-from churnlens.functions.text import PLAIN_NUMERAL, clean_text, fold_yes_no
+from churnlens.functions.text import PLAIN_NUMERAL, clean_text, fold_yes_no, trimmed
 from churnlens.functions.time import utc_month
 from churnlens.plans.breakdowns import latest_rows
 from churnlens.plans.cleaning import reject_reason
@@ -114,7 +114,7 @@ def contract_migration_counts(clean: DataFrame, changes: DataFrame) -> DataFrame
 
 def churn_events(changes: DataFrame) -> DataFrame:
     """Changes that record a customer leaving: field 'churn', new value yes in any case."""
-    value = F.lower(F.trim(F.col("new_value")))
+    value = F.lower(trimmed("new_value"))
     return changes.where((F.col("field") == "churn") & (value == "yes"))
 
 

@@ -13,7 +13,7 @@ from churnlens.sources.tables import (
     BANDS,
     CHANGES,
     EXTRACT,
-    read_bands,
+    read_named_extract,
     read_changes,
     read_extract,
     table_path,
@@ -30,7 +30,7 @@ __all__ = [
     "clean_schema",
     "point_table",
     "quarantine_schema",
-    "read_bands",
+    "read_named_extract",
     "read_changes",
     "read_extract",
     "read_written",

@@ -1,7 +1,7 @@
 """Declared schemas of the delivered tables.
 
-Files are always read with these schemas, never inferred, so a delivery whose
-columns drift fails at the scan instead of producing silently different types.
+Files are always read with these schemas, never inferred, and the readers refuse a
+delivery that lacks one of the columns.
 Numbers in the extract arrive as text and are typed by cleaning.
 """
 
