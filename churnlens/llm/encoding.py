@@ -10,12 +10,15 @@ import functools
 import os
 import re
 import struct
+import unicodedata
 
 _KEEP = 1_000_000  # words remembered by one Python worker
 #: A white-space character goes with the word behind it; further ones before it stand alone.
 _SPACED = re.compile(r"\s\S+|\S+|\s+(?=\s\S)|\s+")
 #: Where a word ends and its punctuation starts.
 _STOP = re.compile(r"(?<=[^\W_])(?=[.,])")
+#: How byte-level vocabularies write the bytes that have no visible character.
+_BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 _SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to Python, not to the tokenizers
 
 
@@ -43,6 +46,8 @@ class Encoder:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.folds = ids("ÉA b") == ids("éa b")
         self.parts = not self.spaced and ids("ab.") == ids("ab") + ids(".")
+        #: Latin words may skip the steps before the model, which leave them as they are.
+        self.direct = self.parts and self.folds and all(ids(w) == self._model_ids(w) for w in ("ab", "été", "straße"))
         self.known: dict[str, bytes] = {}
 
     def units(self, text: str) -> list[str] | None:
@@ -55,11 +60,18 @@ class Encoder:
             text = _STOP.sub(" ", text)
         return _SPACED.findall(text) if self.spaced else text.split()
 
+    def _model_ids(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTES))]
+
     def learn(self, units: set[str]) -> None:
         """Encode the units not yet known."""
         if len(self.known) > _KEEP:
             self.known.clear()
         new = [u for u in units if u not in self.known]
+        if self.direct:
+            latin = [u for u in new if u.isalpha() and u == u.lower() and max(u) < "\u0250" and unicodedata.is_normalized("NFC", u)]
+            self.known.update((u, _bytes(self._model_ids(u))) for u in latin)
+            new = [u for u in new if u not in self.known]
         for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[unit] = _bytes(found.ids)
 
