@@ -94,9 +94,12 @@ def addon_count_churn(clean: DataFrame) -> DataFrame:
 
 
 def tenure_month(tenure: Column | None = None) -> Column:
-    """Whole months of tenure (floor), NULL for NULL or negative tenure."""
+    """Whole months of tenure (floor), NULL for NULL or negative tenure.
+
+    A month past the largest int, which only a typing error gives, counts as that int.
+    """
     tenure = F.col("tenure") if tenure is None else tenure
-    return F.when(tenure >= 0, F.floor(tenure).cast("int"))
+    return F.when(tenure >= 0, F.least(F.floor(tenure), F.lit(2**31 - 1)).cast("int"))
 
 
 def churn_by_tenure_month(clean: DataFrame) -> DataFrame:
@@ -150,16 +153,20 @@ def retention_curve_by_contract(clean: DataFrame) -> DataFrame:
     return retention_curves(clean, ("contract",))
 
 
+_CENTURY = 1200
+
+
 def retention_curves(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Product-limit retention curves, one per group of ``keys`` (one curve with no keys).
 
     Rows are counted per (group, month) first, so the windows that lay out the
     curves see one row per group and month, not one per customer.  A NULL key
-    is a group of its own.
+    is a group of its own.  A tenure of over a century counts as 1,200 months, so one
+    typing error does not stretch the curve.
     """
     keys = list(keys)
     months = clean.where(F.col("tenure") >= 0).select(
-        *keys, F.floor("tenure").cast("int").alias("m"), churned().alias("_c"))
+        *keys, F.least(F.floor("tenure"), F.lit(_CENTURY)).cast("int").alias("m"), churned().alias("_c"))
     per_month = months.groupBy(*keys, "m").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.when(F.col("_c"), 1).otherwise(0)).cast("bigint").alias("_churned"))

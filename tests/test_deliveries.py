@@ -48,3 +48,5 @@ def test_one_absurd_tenure_stops_nothing(spark, sf0001, scratch_dir):
     rows = read_extract(spark, sf0001).limit(50)
     _written(rows.withColumn("tenure", F.when(F.col("subscriber_id") == rows.first().subscriber_id, "1000000000000000").otherwise(F.col("tenure"))), scratch_dir)
     assert jobs.segment_profile(spark, scratch_dir).count() > 0
+    assert jobs.churn_by_tenure_month(spark, scratch_dir).agg(F.max("tenure_month")).first()[0] == 2**31 - 1
+    assert jobs.retention_curve(spark, scratch_dir).agg(F.max("tenure_month")).first()[0] == 1200
