@@ -10,6 +10,8 @@ current state, streams) write them under the session's output folder
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.plans import (
@@ -19,6 +21,7 @@ from churnlens.plans import (
     breakdowns,
     cleaning,
     current_state,
+    history,
     modeling,
     publish,
     reports,
@@ -26,7 +29,7 @@ from churnlens.plans import (
 from churnlens.session import fresh_dir
 from churnlens.sources.schemas import clean_schema, quarantine_schema
 from churnlens.sources.sinks import write_table
-from churnlens.sources.tables import EXTRACT, read_changes, read_extract, table_path
+from churnlens.sources.tables import EXTRACT, read_changes, read_extract, read_named_extract, table_path
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +41,8 @@ def cleaned_without_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows without the free-text ``agent_notes``, for jobs that never report them.
 
     Jobs that pick each subscriber's latest row shuffle whole rows, and the
-    notes are most of a row's bytes.  The pick compares columns in table order
-    and the notes come last but for the tenure band, which follows from tenure,
-    so leaving them out changes no other value of the picked row.
+    notes are most of a row's bytes.  The pick compares them last, so leaving
+    them out changes no other value of the picked row.
     """
     return cleaned(spark, data_dir).drop("agent_notes")
 
@@ -57,6 +59,15 @@ def clean_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def clean_catalog_subscribers(spark: SparkSession, table: str, rename: Mapping[str, str]) -> DataFrame:
+    """Clean an extract delivered as a catalog table, its columns renamed from ``{theirs: ours}``.
+
+    Ends with an error that names every missing column before anything is written.
+    """
+    extract = read_named_extract(spark, table, rename)
+    return cleaning.write_clean_subscribers(spark, extract, fresh_dir(spark, "cleaning"))[0]
+
+
 def quarantine_invalid_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the extract rows cleaning rejects to a quarantine table and return them."""
     rejected = cleaning.quarantine_invalid_subscribers(read_extract(spark, data_dir))
@@ -241,6 +252,11 @@ def revenue_at_risk_by_contract_internet(spark: SparkSession, data_dir: str) ->
     return breakdowns.revenue_at_risk_by_contract_internet(cleaned(spark, data_dir))
 
 
+def contract_conversion_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost revenue that moving month-to-month customers to one-year contracts could recover."""
+    return breakdowns.contract_conversion_savings(cleaned(spark, data_dir))
+
+
 def churned_share_by_internet_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each internet type's share of churned customers and lost revenue."""
     return breakdowns.churned_share_by_internet_type(cleaned(spark, data_dir))
@@ -265,10 +281,14 @@ def churn_by_account_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Current state after the change feed ---------------------------------------------------
 
-def current_subscribers(spark: SparkSession, data_dir: str,
-                        with_notes: bool = True) -> DataFrame:
-    """Current subscriber state (lazy, not written); ``with_notes=False`` leaves out the notes."""
-    clean = cleaned(spark, data_dir) if with_notes else cleaned_without_notes(spark, data_dir)
+def reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows with only the columns that settle which of a subscriber's rows is the latest."""
+    return cleaned(spark, data_dir).select("subscriber_id", "extracted_at", *breakdowns.TIE_COLUMNS)
+
+
+def current_subscribers(spark: SparkSession, data_dir: str, whole: bool = True) -> DataFrame:
+    """Current subscriber state (lazy, not written); ``whole=False`` has the reported columns only."""
+    clean = (cleaned if whole else reported)(spark, data_dir)
     return current_state.merge_subscriber_changes(clean, read_changes(spark, data_dir))
 
 
@@ -281,22 +301,22 @@ def merge_subscriber_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_churn_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate per contract on the current state."""
-    return reports.churn_by_contract(current_subscribers(spark, data_dir, with_notes=False))
+    return reports.churn_by_contract(current_subscribers(spark, data_dir, whole=False))
 
 
 def current_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churned against retained revenue on the current state."""
-    return reports.revenue_impact(current_subscribers(spark, data_dir, with_notes=False))
+    return reports.revenue_impact(current_subscribers(spark, data_dir, whole=False))
 
 
 def current_high_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline lost-revenue breakdown on the current state."""
-    return reports.high_risk_segments(current_subscribers(spark, data_dir, with_notes=False))
+    return reports.high_risk_segments(current_subscribers(spark, data_dir, whole=False))
 
 
 def contract_migration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers whose contract changed since the snapshot, by old and new contract."""
-    return current_state.contract_migration_counts(cleaned_without_notes(spark, data_dir),
+    return current_state.contract_migration_counts(reported(spark, data_dir),
                                                    read_changes(spark, data_dir))
 
 
@@ -311,6 +331,28 @@ def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                                            read_changes(spark, data_dir))
 
 
+def subscriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every subscriber's dated history as a table and return it."""
+    versions = history.subscriber_history(reported(spark, data_dir), read_changes(spark, data_dir))
+    path = write_table(versions, f"{fresh_dir(spark, 'history')}/subscriber_history")
+    return spark.read.schema(versions.schema).parquet(path)
+
+
+def monthly_revenue_lost_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring revenue lost per month to subscribers who left after the snapshot."""
+    return history.monthly_revenue_lost(reported(spark, data_dir), read_changes(spark, data_dir))
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue lost, regained, raised and lowered per month after the snapshot."""
+    return history.monthly_revenue_bridge(reported(spark, data_dir), read_changes(spark, data_dir))
+
+
+def charge_change_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn of subscribers whose charge rose after the snapshot, and of the others."""
+    return history.charge_change_churn(reported(spark, data_dir), read_changes(spark, data_dir))
+
+
 # Publishing -----------------------------------------------------------------------------
 
 def publish_churn_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,6 +388,13 @@ def churn_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.scores
 
 
+def churn_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the subscribers scored as risky at the snapshot left afterwards."""
+    run = fresh_dir(spark, "backtest")
+    scores = modeling.churn_propensity(cleaned_without_notes(spark, data_dir), run).scores
+    return history.churn_score_backtest(reported(spark, data_dir), read_changes(spark, data_dir), scores, run)
+
+
 def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriber attributes ranked by how much they tell about churn."""
     return modeling.churn_driver_ranking(cleaned_without_notes(spark, data_dir))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions.metrics import MONEY, REPORT, churned_flag, exact_pct
+from churnlens.functions.metrics import MONEY, REPORT, churned_flag, exact_pct, exact_ratio
 from churnlens.operators.rates import outcome_rate
 from churnlens.operators.revenue import loss_attribution
 from churnlens.operators.shares import with_shares
@@ -233,6 +233,33 @@ def revenue_at_risk_by_contract_internet(clean: DataFrame) -> DataFrame:
                      *[F.asc_nulls_first(k) for k in keys]))
 
 
+def contract_conversion_savings(clean: DataFrame) -> DataFrame:
+    """Lost revenue that one-year contracts could recover, by tenure band and internet type.
+
+    If month-to-month customers left at the one-year rate of their segment, this part of the
+    revenue they took with them would have stayed. Exact for segments of up to five billion rows.
+    """
+    keys = ["tenure_segment", "internet_service"]
+    monthly, yearly = F.col("contract") == "Month-to-month", F.col("contract") == "One year"
+    whole = "decimal(19,0)"
+    agg = clean.groupBy(*keys).agg(
+        F.count_if(monthly).cast(whole).alias("m"), F.count_if(monthly & churned()).cast(whole).alias("m_left"),
+        F.count_if(yearly).cast(whole).alias("y"), F.count_if(yearly & churned()).cast(whole).alias("y_left"),
+        F.coalesce(F.sum(F.when(monthly & churned(), F.col("monthly_charges"))), F.lit(0).cast(MONEY)).alias("lost"),
+        F.sum(F.when(churned(), F.col("monthly_charges"))).alias("all_lost"))
+    # The total is taken over all segments, before those without a loss go.
+    agg = agg.withColumn("total", F.sum("all_lost").over(Window.partitionBy())).where("m_left > 0")
+    cents, total = ((F.col(c) * 100).cast("decimal(22,0)") for c in ("lost", "total"))
+    of = F.col("y") * F.col("m_left")
+    saved = cents * F.greatest(of - F.col("y_left") * F.col("m"), F.lit(0))
+    return (agg.select(*keys, F.col("lost").cast(REPORT).alias("monthly_revenue_lost"),
+                       exact_pct("m_left", "m").alias("monthly_churn_rate"),
+                       exact_pct("y_left", "y").alias("one_year_churn_rate"),
+                       exact_ratio(saved, of * 100, factor=1).alias("recoverable_revenue"),
+                       exact_pct(saved, of * total).alias("pct_of_revenue_lost"))
+            .orderBy(F.desc_nulls_last("recoverable_revenue"), *[F.asc_nulls_first(k) for k in keys]))
+
+
 def churned_share_by_internet_type(clean: DataFrame) -> DataFrame:
     """Per internet type: churn rate, and its share of all churned customers and lost revenue."""
     agg = clean.groupBy("internet_service").agg(
@@ -250,19 +277,27 @@ def churned_share_by_internet_type(clean: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_last("pct_of_churned"), F.asc_nulls_first("internet_service")))
 
 
+# Ties between a subscriber's latest rows are settled by these columns first. Reports that
+# need no others may read these alone and still see the row that every other job picks.
+TIE_COLUMNS = ("churn", "contract", "monthly_charges", "internet_service", "payment_method",
+               "online_security", "streaming_tv", "streaming_movies", "tenure_segment")
+
+
 def latest_rows(clean: DataFrame, key: str = "subscriber_id",
                 order: str = "extracted_at") -> DataFrame:
     """Per ``key``, the row with the latest ``order`` value.
 
-    Ties go to the greatest row, comparing its columns in order, so the pick is
-    the same on every run.  The maximum of (order, row) combines map-side, so a
-    key delivered many times costs one row per partition in the shuffle.
+    Ties go to the greatest row, comparing TIE_COLUMNS and then the others in order, so
+    the pick is the same on every run.  The maximum of (order, row) combines map-side, so
+    a key delivered many times costs one row per partition in the shuffle.
     """
-    cols = list(clean.columns)
+    cols = [c for c in TIE_COLUMNS if c in clean.columns]
+    cols += [c for c in clean.columns if c not in TIE_COLUMNS]
     picked = clean.groupBy(key).agg(
         F.max(F.struct(F.col(order).alias("_order"), F.struct(*cols).alias("_row"))).alias("_pick"))
     # The key itself, not its copy in the row: Spark then knows the rows are dealt out by it.
-    return picked.select(*[F.col(key) if c == key else F.col(f"_pick._row.{c}").alias(c) for c in cols])
+    return picked.select(*[F.col(key) if c == key else F.col(f"_pick._row.{c}").alias(c)
+                           for c in clean.columns])
 
 
 def retention_target_list(clean: DataFrame) -> DataFrame:
@@ -288,6 +323,7 @@ __all__ = [
     "churn_by_tenure_month",
     "churn_rate_cube",
     "churned_share_by_internet_type",
+    "contract_conversion_savings",
     "latest_rows",
     "churn_by_payment_within_contract",
     "retention_curve",

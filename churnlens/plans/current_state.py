@@ -53,14 +53,14 @@ def usable_changes(changes: DataFrame) -> DataFrame:
                          & ((F.col("field") != "monthly_charges") | numeral_ok))
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
-    """One row per subscriber: for each attribute its latest-effective change, or NULL.
+def winning_changes(changes: DataFrame, fields: tuple[str, ...] = CHANGE_FIELDS) -> DataFrame:
+    """One row per subscriber: for each of ``fields`` its latest-effective change, or NULL.
 
     ``<field>`` is a struct of the cleaned value and when it took effect.
     """
-    changes = usable_changes(changes)
+    changes = usable_changes(changes).where(F.col("field").isin(*fields))
     picks = []
-    for field in CHANGE_FIELDS:
+    for field in fields:
         order = F.when(F.col("field") == field, F.struct("changed_at", "change_id"))
         value = F.struct(cleaned_change_value(field).alias("value"),
                          F.col("changed_at").alias("changed_at"))
@@ -83,7 +83,8 @@ def apply_winners(base: DataFrame, winners: DataFrame, keep_base: tuple[str, ...
     w = winners.alias("w")
     b = base.alias("b")
     joined = b.join(w, F.col("b.subscriber_id") == F.col("w.subscriber_id"), "left")
-    applied = {f: (F.col(f"w.{f}.changed_at") > F.col("b.extracted_at")) for f in CHANGE_FIELDS}
+    changed = [f for f in CHANGE_FIELDS if f in winners.columns]
+    applied = {f: (F.col(f"w.{f}.changed_at") > F.col("b.extracted_at")) for f in changed}
     out = []
     for c in base.columns:
         if c in applied:
@@ -91,7 +92,8 @@ def apply_winners(base: DataFrame, winners: DataFrame, keep_base: tuple[str, ...
                        .otherwise(F.col(f"b.{c}")).alias(c))
         else:
             out.append(F.col(f"b.{c}").alias(c))
-    last = F.greatest(*[F.when(applied[f], F.col(f"w.{f}.changed_at")) for f in CHANGE_FIELDS])
+    last = F.greatest(*[F.when(applied[f], F.col(f"w.{f}.changed_at")) for f in changed],
+                      F.lit(None).cast("timestamp"))
     out.append(last.alias("last_changed_at"))
     out += [F.col(f"b.{c}").alias(f"base_{c}") for c in keep_base]
     return joined.select(*out)

@@ -46,7 +46,7 @@ def read_named_extract(spark: SparkSession, table: str, rename: Mapping[str, str
     """A subscriber extract kept as a catalog table, its columns renamed from ``{theirs: ours}``."""
     found = spark.table(table).withColumnsRenamed(dict(rename or {}))
     _need(found, EXTRACT_SCHEMA, table)
-    return found.select(*[F.col(f.name).cast(f.dataType) for f in EXTRACT_SCHEMA.fields])
+    return found.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMA.fields])
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
