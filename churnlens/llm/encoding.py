@@ -16,7 +16,7 @@ _KEEP = 1_000_000  # words remembered by one Python worker
 #: A white-space character goes with the word behind it; further ones before it stand alone.
 _SPACED = re.compile(r"\s\S+|\S+|\s+(?=\s\S)|\s+")
 #: Where a word ends and its punctuation starts.
-_STOP = re.compile(r"(?<=[^\W_])(?=[.,])")
+_STOPS = [(re.compile(rf"{re.escape(c)}(?<=[^\W_]{re.escape(c)})"), f" {c}") for c in ".,"]
 #: How byte-level vocabularies write the bytes that have no visible character.
 _BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 _SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to Python, not to the tokenizers
@@ -57,7 +57,8 @@ class Encoder:
         if self.folds and "Σ" not in text:  # its lower case depends on its place, but not to the tokenizers
             text = text.lower()
         if self.parts:
-            text = _STOP.sub(" ", text)
+            for stop, apart in _STOPS:
+                text = stop.sub(apart, text)
         return _SPACED.findall(text) if self.spaced else text.split()
 
     def _model_ids(self, word: str) -> list[int]:

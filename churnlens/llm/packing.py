@@ -30,51 +30,52 @@ class Packer:
     """Sequences for one task's examples; ``emit`` gets (example, start, length, sequence, offset)."""
 
     def __init__(self, length: int, max_segments: int, max_loss: int) -> None:
-        self.limits = np.array([length, max_segments, max_loss], np.int64)
+        self.length, self.max_segments, self.max_loss = length, max_segments, max_loss
         self.keys: list[int] = []
-        self.left = np.zeros((0, 4), np.int64)  # next token, end, first token with loss, waiting
+        self.new: list[tuple[int, int, int]] = []
+        self.left = np.zeros((3, 0), np.int64)  # next token, end, first token with loss
+        self.total = 0
         self.sequence = 0
 
-    def add(self, keys: list[int], sizes: list[int], prompts: list[int]) -> None:
-        rows = np.zeros((len(keys), 4), np.int64)
-        rows[:, 1], rows[:, 2], rows[:, 3] = sizes, prompts, 1
-        self.keys += keys
-        self.left = np.concatenate((self.left, rows))
+    def add(self, key: int, size: int, prompt: int) -> None:
+        self.keys.append(key)
+        self.new.append((0, size, prompt))
+        self.total += size
 
     def waiting(self) -> int:
         return len(self.keys)
 
-    def _vectors(self) -> np.ndarray:
-        start, end, loss, _ = self.left.T
-        return np.stack((end - start, np.ones(len(start), np.int64), end - np.maximum(start, loss).clip(None, end)), 1)
+    def tokens(self) -> int:
+        return self.total
 
     def fill(self, length: int) -> Iterator[tuple[int, int, int, int, int]]:
         """One sequence of up to ``length`` tokens."""
-        free, vectors, offset = self.limits.copy(), self._vectors(), 0
-        free[0] = length
-        open_ = np.ones(len(vectors), bool)
-        while free[0] and free[1] and open_.any():
-            fits = open_ & (vectors <= free).all(1)
-            among = np.flatnonzero(fits if fits.any() else open_)
-            k = among[np.argmax((vectors[among] / self.limits) @ (free / self.limits))]
-            start, end, loss, _ = self.left[k]
-            stop = min(end, start + free[0], max(start, loss) + free[2])
-            if stop == start:
-                open_[k] = False  # only tokens with loss are left of it, and no room for them
-                continue
-            taken = int(stop - start)
-            yield self.keys[k], int(start), taken, self.sequence, offset
-            free -= np.array([taken, 1, max(0, stop - max(start, loss))])
-            offset += taken
-            self.left[k, 0] = stop
+        if self.new:
+            self.left = np.concatenate((self.left, np.array(self.new, np.int64).T), 1)
+            self.new = []
+        starts, ends, losses = self.left
+        size, bearing = ends - starts, ends - np.maximum(starts, losses).clip(None, ends)
+        tokens, segments, loss, offset = length, self.max_segments, self.max_loss, 0
+        open_ = np.ones(len(size), bool)
+        while tokens and segments and open_.any():
+            fits = open_ & (size <= tokens) & (bearing <= loss)
+            # Every example is one segment, so that part of the dot product is the same for all.
+            product = size * (tokens / self.length**2) + bearing * (loss / self.max_loss**2)
+            k = int(np.where(fits if fits.any() else open_, product, -1.0).argmax())
+            start, end, first = self.left[:, k].tolist()
+            stop = min(end, start + tokens, max(start, first) + loss)
             open_[k] = False
+            if stop == start:
+                continue  # only tokens with loss are left of it, and no room for them
+            yield self.keys[k], start, stop - start, self.sequence, offset
+            tokens, segments, loss = tokens - (stop - start), segments - 1, loss - max(0, stop - max(start, first))
+            offset += stop - start
+            self.left[0, k] = stop
+        self.total -= offset
         self.sequence += 1
-        stay = self.left[:, 0] < self.left[:, 1]
+        stay = self.left[0] < self.left[1]
         self.keys = [key for key, s in zip(self.keys, stay.tolist(), strict=True) if s]
-        self.left = self.left[stay]
-
-    def tokens(self) -> int:
-        return int((self.left[:, 1] - self.left[:, 0]).sum())
+        self.left = self.left[:, stay]
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", prompt_col: str | None = None, length: int = 4096, max_segments: int = 128, max_loss: int | None = None) -> DataFrame:
@@ -88,6 +89,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
     """
     if length < 1 or length & (length - 1):
         raise ValueError("length must be a power of two")
+    if max_segments < 1 or max_loss is not None and max_loss < 1:
+        raise ValueError("a sequence needs room for a segment and for a token with loss")
     rows = docs.select(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"), F.col(f"`{prompt_col}`") if prompt_col else F.lit(None).cast("string").alias("prompt"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +119,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
                 ahead = own.ids(prompt.as_py() or "")
                 ids = ahead + own.ids(text.as_py() or "") + end_id.to_bytes(4, "little")
                 held[n] = (name.as_py(), ids, len(ahead) // 4)
-                packer.add([n], [len(ids) // 4], [len(ahead) // 4])
+                packer.add(n, len(ids) // 4, len(ahead) // 4)
                 n += 1
                 while packer.waiting() >= _POOL and packer.tokens() >= 2 * length or packer.tokens() >= _POOL * length:
                     place(length)
