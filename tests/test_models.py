@@ -83,12 +83,12 @@ def test_driver_ranking_mutual_information_matches_a_direct_count(clean):
         range(1, len(ranking) + 1))
 
 
-def test_segments_cover_every_usable_subscriber(clean):
+def test_segments_cover_every_subscriber(clean):
     assignments, profile = modeling.subscriber_clusters(clean)
-    usable = modeling.cluster_frame(latest_rows(clean)).count()
-    assert assignments.count() == usable
+    everyone = clean.select("subscriber_id").distinct().count()
+    assert assignments.count() == everyone
     rows = profile.collect()
-    assert sum(r.subscribers for r in rows) == usable
+    assert sum(r.subscribers for r in rows) == everyone
     assert [r.segment for r in rows] == list(range(len(rows)))
-    tenures = [r.avg_tenure for r in rows]
+    tenures = [r.avg_tenure for r in rows if r.avg_tenure is not None]  # none in a segment without tenures
     assert tenures == sorted(tenures)
