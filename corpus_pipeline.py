@@ -22,12 +22,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each class of near-duplicates.
+    """One row of each class of near-duplicates, that with the least id.
 
-    Documents without an id stay, since nothing tells them apart.
+    Rows with the same id and text are one document, delivered again. A row without an id
+    stays only where no row of its class has one.
     """
-    classes = jaccard.similar_classes(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_anti").select(docs.columns)
+    copy = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("_copy", copy)
+    kept = jaccard.similar_classes(keyed, "_copy").where("_copy = component_id").select("_copy").distinct()
+    return keyed.dropDuplicates(["_copy"]).join(kept, "_copy", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
