@@ -1,8 +1,9 @@
 """URL filters: host rules first, then a judgement of the words in host and path.
 
-Host names run words together. A unigram model of the words in page titles splits them:
-each distinct host is joined with the counts of its own substrings only, so no word list
-travels to the tasks, and the likeliest split is found by dynamic programming. A
+Host names run words together. A unigram model of the words in the pages' texts splits them:
+each distinct host is joined with the counts of its own substrings only, so no corpus-wide
+word list travels to the tasks, and the likeliest split is found by dynamic programming. The
+words of ``UNWANTED`` have a fixed rate in it, whether or not any page holds them. A
 multinomial naive Bayes over host and path words then judges what no rule covers. It
 learns from all pages, those whose hosts hold a word of ``UNWANTED`` being the bad ones.
 """
@@ -10,19 +11,24 @@ learns from all pages, those whose hosts hold a word of ``UNWANTED`` being the b
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import log
+from math import log, prod
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnlens.llm.storage import stored
+
 #: Host and path, and what becomes of the URLs they cover; the longest that fits decides.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 #: Host words of sites that no corpus wants.
 UNWANTED = ("ads", "adult", "bets", "casino", "escort", "jackpot", "malware", "pills", "poker", "porn", "spam", "torrent", "viagra", "warez", "xxx")
 _BUCKETS = 1 << 16
 _LONGEST = 20  # letters of a word
+_LISTED = 5e-5  # rate of an unwanted word: four letters of it stand out even beside an unknown word
+_MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*>|&#?\w+;"
+_ADDRESS = r"(?<![\w.-])[\w-]++\.[\w-][\w.-]*+"  # names hosts, whose words run together
 _FLOOR = 1e-6  # rate of a word that a class has never seen: in both alike, whatever their sizes
 
 
@@ -49,7 +55,12 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"), F.lit(1))
 
 
-def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
+def page_text(html: Column) -> Column:
+    """The text of a page without markup, scripts and host names."""
+    return F.regexp_replace(F.regexp_replace(html, _MARKUP, " "), _ADDRESS, " ")
+
+
+def split_name(name: str, counts: dict[str, float], total: int) -> list[str]:
     """The likeliest words that make up ``name``; unknown ones get rarer with every letter."""
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
@@ -66,10 +77,24 @@ def split_name(name: str, counts: dict[str, int], total: int) -> list[str]:
     return out[::-1]
 
 
-def host_words(hosts: DataFrame, texts: DataFrame) -> DataFrame:
-    """``host`` and its ``words`` for every distinct host, by the word counts of ``texts``."""
-    counts = texts.select(F.explode_outer(_words(F.col(texts.columns[0]))).alias("word")).where("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("n"))
-    total = texts.select(F.size(_words(F.col(texts.columns[0]))).alias("n")).agg(F.sum(F.greatest("n", F.lit(0)))).first()[0] or 1
+def _with_listed(name: str, counts: dict[str, float], total: int, listed: Sequence[str]) -> dict[str, float]:
+    """``counts`` with the listed words of ``name``, each likelier than any split of it."""
+    found = {}
+    for word in listed:
+        if word in name:
+            parts = split_name(word, {w: n for w, n in counts.items() if w != word}, total)
+            found[word] = total * max(_LISTED, 1.01 * prod(counts.get(w, 0) / total for w in parts) if len(parts) > 1 else 0)
+    return counts | found
+
+
+def host_words(hosts: DataFrame, texts: DataFrame, listed: Sequence[str] = ()) -> DataFrame:
+    """``host`` and its ``words`` for every distinct host, by the word counts of ``texts``.
+
+    The words of ``listed`` count at a fixed rate instead, or more where their pieces are
+    common, so they are found whatever the texts hold.
+    """
+    counts = stored(texts.select(F.explode(_words(F.col(texts.columns[0]))).alias("word")).groupBy("word").agg(F.count("*").alias("n")), "page-words")
+    total = max(counts.agg(F.sum("n")).first()[0] or 0, 1000)  # with fewer, single letters would pass for words
     hosts = hosts.select(F.col(hosts.columns[0]).alias("host")).where("host IS NOT NULL").distinct()
     pieces = f"flatten(transform(sequence(1, greatest(length(host), 1)), i -> transform(sequence(1, {_LONGEST}), k -> substring(host, i, k))))"
     found = hosts.select("host", F.explode_outer(F.array_distinct(F.expr(pieces))).alias("word")).join(counts, "word").groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("known"))
@@ -78,7 +103,7 @@ def host_words(hosts: DataFrame, texts: DataFrame) -> DataFrame:
     def split(names: pd.Series, known: pd.Series) -> pd.Series:
         out = []
         for name, counts in zip(names, known, strict=True):
-            counts = dict(counts or {})
+            counts = _with_listed(name, dict(counts or {}), total, listed)
             parts = "".join(c if c.isalpha() else " " for c in name).split()
             out.append([w for part in parts for w in split_name(part, counts, total)])
         return pd.Series(out)
@@ -95,8 +120,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """
     host, path = url_parts(F.col(f"`{url_col}`"))
     rows = pages.select(F.col(f"`{id_col}`").alias("id"), host.alias("host"), path.alias("path"))
-    titles = pages.select(F.regexp_extract(F.col(f"`{html_col}`"), r"(?is)<title[^>]*>(.*?)</title>", 1).alias("title"))
-    words = host_words(rows.select("host"), titles)
+    words = host_words(rows.select("host"), pages.select(page_text(F.col(f"`{html_col}`")).alias("text")), unwanted)
     split = rows.join(words, "host", "left").withColumn("bad", F.arrays_overlap("words", F.array(*(F.lit(w) for w in unwanted))))
     split = split.withColumn("buckets", F.transform(F.concat(F.coalesce("words", F.array().cast("array<string>")), _words(F.col("path"))), lambda w: F.pmod(F.xxhash64(w), F.lit(_BUCKETS))))
     counted = split.select(F.explode_outer("buckets").alias("bucket"), F.coalesce("bad", F.lit(False)).alias("bad")).groupBy("bucket", "bad").count().collect()  # 2 * _BUCKETS rows at most

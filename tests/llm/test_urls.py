@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from churnlens.llm import urls
 
 
@@ -33,3 +35,17 @@ def test_rules_and_judgement(spark):
         assert [got[i].host, got[i].path, got[i].rule, got[i].verdict] == want, i
     assert all(got[100 + i].verdict == "allow" for i in range(80))
     assert urls.judge_urls(table.limit(0)).count() == 0
+
+
+def test_unwanted_words_are_found_whatever_the_pages_say(spark):
+    hosts = {"freebets": ["free", "bets"], "cheappills": ["cheap", "pills"], "casino-win": ["casino", "win"], "ads-track": ["ads", "track"], "threads": ["threads"], "daily": ["daily"]}
+    said = "<title>Be as t</title><script>var freebets</script><p>c as be t s ad s ino pi ll s free cheap win track threads daily. See freebets.example.com</p>"
+    names = spark.createDataFrame([(h,) for h in hosts], "host string")
+    for times in (1, 2000):
+        pages = spark.createDataFrame([(said * times,)], "html string").select(urls.page_text(F.col("html")).alias("text"))
+        assert {r.host: r.words for r in urls.host_words(names, pages, urls.UNWANTED).collect()} == hosts
+    alone = urls.host_words(names, pages.limit(0), urls.UNWANTED).collect()
+    assert all(set(r.words) & set(urls.UNWANTED) for r in alone if r.host not in ("threads", "daily"))
+    rows = [(i, f"http://{'freebets' if i % 4 == 0 else 'daily'}.example.com/{i}", "<title>News</title>") for i in range(40)]
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == set(range(0, 40, 4))
