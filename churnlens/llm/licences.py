@@ -51,6 +51,22 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
 ]
+#: Licences of the GNU family: title and version as their grants name them.
+GNU = {
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+for _name, (_title, _version) in GNU.items():
+    for _mark in ";,":  # both are in use before the version
+        _grant = f"This program is free software; you can redistribute it and/or modify it under the terms of the {_title} as published by the Free Software Foundation{_mark}"
+        _key = f"{_name.lower()}-grant{'-2' * (_mark == ',')}"
+        SENTENCES[f"{_key}-later"] = f"{_grant} either version {_version} of the License, or (at your option) any later version."
+        SENTENCES[f"{_key}-only"] = f"{_grant} version {_version} of the License."
+        RULES += [(f"{_name}-or-later", [f"{_key}-later"]), (_name, [f"{_key}-only"])]
 _HINT = r"(?i)licen[cs]e|permission|redistribut"  # every known sentence has one of these
 _END = r"(?<=[.!?:;])\s+(?:(?:\d+\.|[*-])\s+)?"
 
@@ -60,11 +76,35 @@ def plain(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+def _clauses(sentence: str) -> list[str]:
+    """The plain forms of the parts that a text's sentence is cut into."""
+    return [plain(x) for x in re.split(_END, sentence)]
+
+
+def _identifiers() -> dict[str, str]:
+    """The identifier of every clause; one that several sentences share has one."""
+    found: dict[str, str] = {}
+    for key, sentence in SENTENCES.items():
+        parts = _clauses(sentence)
+        for k, part in enumerate(parts, 1):
+            found.setdefault(part, key if len(parts) == 1 else f"{key}.{k}")
+    return found
+
+
+_CLAUSES = _identifiers()
+_FREE = "is free software"  # whatever a grant calls the work, and with a copyright line before it
+
+
+def _steps(keys: list[str]) -> list[str]:
+    """The clauses of a rule's sentences, in order."""
+    return [_CLAUSES[part] for key in keys for part in _clauses(SENTENCES[key])]
+
+
 def _known(sentences: Column) -> Column:
     """The identifiers of the known ones among ``sentences``, in order."""
-    # A header may go on after a semicolon, so known sentences are cut the same way.
-    table = F.create_map(*(F.lit(x) for key, s in SENTENCES.items() for x in (plain(re.split(r"(?<=[.!?:;])\s+", s)[0]), key)))
-    found = F.transform(sentences, lambda s: F.element_at(table, F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))))
+    table = F.create_map(*(F.lit(x) for pair in _CLAUSES.items() for x in pair))
+    forms = F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+    found = F.transform(forms, lambda s: F.when(s.endswith(_FREE), F.lit(_CLAUSES[f"this program {_FREE}"])).otherwise(F.element_at(table, s)))
     return F.filter(found, lambda x: x.isNotNull())
 
 
@@ -87,9 +127,9 @@ def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         wanted = F.lit(f"|{'|'.join(ids)}|")
         return F.contains("in_lines", wanted) | F.contains("in_wrapped", wanted)
 
-    names = []
-    for name, ids in RULES:
-        longer = [met(other) for _, other in RULES if len(other) > len(ids) and other[: len(ids)] == ids]
+    names, rules = [], [(name, _steps(keys)) for name, keys in RULES]
+    for name, ids in rules:
+        longer = [met(other) for _, other in rules if len(other) > len(ids) and other[: len(ids)] == ids]
         holds = met(ids)
         for more in longer:
             holds &= ~more

@@ -24,3 +24,19 @@ def test_rules_need_their_sentences_in_order(spark):
     df = spark.createDataFrame([(i, t, "x") for i, (t, _) in texts.items()], "doc_id long, text string, licences string")
     assert {r.doc_id: r.licences for r in licence_scan(df).collect()} == {i: want for i, (_, want) in texts.items()}
     assert licence_scan(df.limit(0)).count() == 0
+
+
+def test_grants_are_told_apart_by_title_and_version(spark):
+    grant = "This {} is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation{} {}version {} of the License{}.\n"
+    later = ", or\n# (at your option) any later version"
+    texts = [
+        (grant.format("program", ";", "General Public License", ";", "either ", 2, later), ["GPL-2.0-or-later"]),
+        (grant.format("file", ":", "General Public License", ",", "either ", 3, later), ["GPL-3.0-or-later"]),
+        (grant.format("program", ":", "Affero General Public License", ",", "either ", 3, later), ["AGPL-3.0-or-later"]),
+        (grant.format("library", ";", "Lesser General Public License", ";", "either ", 2.1, later), ["LGPL-2.1-or-later"]),
+        (grant.format("program", ";", "General Public License", ";", "", 2, ""), ["GPL-2.0"]),
+        ("This program is free software; you can have it. See our license.", []),
+        (SENTENCES["gpl-grant"], ["GPL-3.0-or-later"]),
+    ]
+    df = spark.createDataFrame([(i, f"# Copyright Some One\n#\n# {t}") for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.licences for r in licence_scan(df).collect()} == {i: want for i, (_, want) in enumerate(texts)}
