@@ -23,7 +23,6 @@ from churnlens.llm.words import mix, utf8, word_hashes
 
 U8 = np.uint64
 _DISCOUNT = 0.75
-_RATE = 1e-5  # an expression rarer than this in toxic text is never told apart: at most 1 / _RATE are
 _CHANCE = 15.0  # least G-squared of a difference between the classes
 _TIMES = 3  # and least factor by which toxic text has more than its part
 _PLAIN = bytes.maketrans(bytes(range(128)), bytes(c if chr(c).isalnum() else 32 for c in range(128)).lower())
@@ -112,6 +111,13 @@ def _differ(n: np.ndarray, totals: np.ndarray) -> np.ndarray:
         return np.where(n[:, 1] > _TIMES * expected[:, 1], 2 * np.where(n > 0, n * np.log(n / expected), 0).sum(1), 0)
 
 
+def _differs(totals: np.ndarray) -> Column:
+    """The same test on the columns ``n0`` and ``n1``, made where the counts lie."""
+    both, parts = F.col("n0") + F.col("n1"), (totals / totals.sum()).tolist()
+    terms = [F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (both * part))).otherwise(0.0) for n, part in zip(("n0", "n1"), parts, strict=True)]
+    return (F.col("n1") > _TIMES * both * parts[1]) & (2 * (terms[0] + terms[1]) >= _CHANCE)
+
+
 def _gain(n: np.ndarray, totals: np.ndarray, kinds: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, float]:
     """Kneser-Ney log ratios of the expressions that differ, and of all the others."""
     back = np.minimum(_DISCOUNT * kinds / totals, 0.5).min()  # what discounts free for the shared model
@@ -135,8 +141,7 @@ def fit(rows: DataFrame, text_col: str, label: Column, calibration_rows: int = 2
     counted = stored(_counts(rows), "word-counts")
     sums = np.array([x or 0 for x in counted.agg(F.sum("n0"), F.sum("n1"), F.count_if(F.col("n0") > 0), F.count_if(F.col("n1") > 0)).first()], float)
     totals, kinds = np.maximum(sums[:2], 1), np.maximum(sums[2:], 1)
-    words, n = _local(counted.where(F.col("n1") >= max(2.0, _RATE * totals[1])))  # 1 / _RATE rows at most
-    words = words[_differ(n, totals) >= _CHANCE]
+    words, _ = _local(counted.where(_differs(totals)))  # however rare: their number grows with the corpus
     words, n = _local(_counts(rows, words))
     keep = _differ(n, totals) >= _CHANCE
     gain, other = _gain(n[keep], totals, kinds, (n[keep].sum(1) + 1) / totals.sum())

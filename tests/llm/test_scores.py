@@ -31,6 +31,14 @@ def test_toxicity_learns_what_marks_a_class(spark):
     assert toxicity.fit(df.limit(0), "text", F.col("label")).score("any") == 0.5
 
 
+def test_rare_words_mark_toxic_text_in_a_large_corpus(spark):
+    rows = [("one two three four " * 20_000, int(i % 5 == 0)) for i in range(100)]  # 1.6 million words of them toxic
+    rows += [(f"{a}{b} {word}", label) for a in "bcdf" for b in "aei" for word, label in (("zwonk", 1), ("table", 0))]  # "zwonk" is a made-up insult
+    df = spark.createDataFrame(rows, "text string, label int").repartition(4)
+    model = toxicity.fit(df, "text", F.col("label"))
+    assert model.score("zwonk") > model.score("table") == model.score("three")
+
+
 def measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     runs = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
