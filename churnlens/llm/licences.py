@@ -67,7 +67,34 @@ for _name, (_title, _version) in GNU.items():
         SENTENCES[f"{_key}-later"] = f"{_grant} either version {_version} of the License, or (at your option) any later version."
         SENTENCES[f"{_key}-only"] = f"{_grant} version {_version} of the License."
         RULES += [(f"{_name}-or-later", [f"{_key}-later"]), (_name, [f"{_key}-only"])]
-_HINT = r"(?i)licen[cs]e|permission|redistribut"  # every known sentence has one of these
+#: Other licences by sentences that only they have, from their notices or full texts.
+TEXTS = {
+    "GPL-2.0": ["By contrast, the GNU General Public License is intended to guarantee your freedom to share and change free software--to make sure the software is free for all its users."],
+    "GPL-3.0": ["The GNU General Public License is a free, copyleft license for software and other kinds of works."],
+    "LGPL-2.0": ["This license, the Library General Public License, applies to some specially designated Free Software Foundation software, and to any other libraries whose authors decide to use it."],
+    "LGPL-2.1": ["This license, the Lesser General Public License, applies to some specially designated software packages--typically libraries--of the Free Software Foundation and other authors who decide to use it."],
+    "LGPL-3.0": ["This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below."],
+    "AGPL-3.0": ["The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the community in the case of network server software."],
+    "Apache-2.0": ['"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.'],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License, version 2.0.", "Licensed under the Mozilla Public License 2.0."],
+    "EPL-1.0": ["Eclipse Public License - v 1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html", "Licensed under the Eclipse Public License 1.0."],
+    "EPL-2.0": ["Eclipse Public License - v 2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 which is available at http://www.eclipse.org/legal/epl-2.0.", "Licensed under the Eclipse Public License 2.0."],
+    "CC0-1.0": ['The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an "owner") of an original work of authorship and/or a database (each, a "Work").', "Licensed under CC0 1.0.", "This work is licensed under CC0 1.0 Universal.", "This work is marked with CC0 1.0 Universal."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain.", "Released under the Unlicense.", "Licensed under the Unlicense."],
+}
+for _name, (_title, _version) in GNU.items():
+    TEXTS.setdefault(_name, []).extend(f"{_says} the {_title}, version {_version}." for _says in ("This work is licensed under", "Licensed under", "Released under"))
+for _name, _texts in TEXTS.items():
+    for _k, _text in enumerate(_texts, 1):
+        if _text not in SENTENCES.values():
+            SENTENCES[f"{_name.lower()}-text-{_k}"] = _text
+            RULES.append((_name, [f"{_name.lower()}-text-{_k}"]))
+#: What leads in the sample grant at the end of a full text, which is no grant itself.
+SENTENCES |= {"sample-program": "To do so, attach the following notices to the program.", "sample-library": "To apply these terms, attach the following notices to the library."}
+_SAMPLE = r"\|sample-[a-z]+(?:\|[al]?gpl-[^|]*grant[^|]*)+"
+_SPDX_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?"
+_SPDX = rf"(?i:SPDX-License-Identifier):[ \t]*(\(*{_SPDX_ID}\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*{_SPDX_ID}\)*)*)"
+_HINT = r"(?i)licen[cs]e|permission|redistribut|public domain|free software|CC0"  # every known sentence has one of these
 _END = r"(?<=[.!?:;])\s+(?:(?:\d+\.|[*-])\s+)?"
 
 
@@ -108,10 +135,17 @@ def _known(sentences: Column) -> Column:
     return F.filter(found, lambda x: x.isNotNull())
 
 
+def _tagged(text: Column) -> Column:
+    """The licences that SPDX lines name, without exceptions to them."""
+    named = F.regexp_replace(F.array_join(F.regexp_extract_all(text, F.lit(_SPDX), F.lit(1)), " AND "), rf"\s+WITH\s+\(*{_SPDX_ID}", "")
+    ids = F.filter(F.regexp_extract_all(named, F.lit(f"({_SPDX_ID})"), F.lit(1)), lambda x: ~x.isin("AND", "OR", "NONE", "NOASSERTION"))
+    return F.transform(ids, lambda x: F.regexp_replace(F.regexp_replace(x, r"^([AL]?GPL-[0-9.]+)\+$", "$1-or-later"), r"^([AL]?GPL-[0-9.]+)-only$", "$1"))
+
+
 def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``licences`` and ``sentences`` for each row of ``docs``.
 
-    ``licences`` are the names of all rules met, each once, in alphabetical order; one whose
+    ``licences`` are the names of all rules met and of those in SPDX lines, each once, in alphabetical order; one whose
     rule is only the start of another rule that is met, too, gives way to it. ``sentences``
     are the identifiers found, line by line and then across line breaks. NULL, empty and
     other texts without a licence have empty lists; repeated rows get equal results.
@@ -120,7 +154,7 @@ def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.when(text.rlike(_HINT), text).otherwise("").alias("text"))
     rows = rows.withColumn("lines", _known(F.split("text", rf"\n|{_END}")))
     rows = rows.withColumn("wrapped", _known(F.split(F.regexp_replace("text", r"\n(?!\s*\n)", " "), rf"\n|{_END}")))
-    path = lambda ids: F.concat(F.lit("|"), F.array_join(ids, "|"), F.lit("|"))
+    path = lambda ids: F.regexp_replace(F.concat(F.lit("|"), F.array_join(ids, "|"), F.lit("|")), _SAMPLE, "")
     rows = rows.withColumns({"in_lines": path("lines"), "in_wrapped": path("wrapped")})
 
     def met(ids: list[str]) -> Column:
@@ -134,5 +168,5 @@ def licence_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for more in longer:
             holds &= ~more
         names.append(F.when(holds, F.lit(name)))
-    licences = F.array_sort(F.array_distinct(F.array_compact(F.array(*names))))
+    licences = F.array_sort(F.array_distinct(F.concat(F.array_compact(F.array(*names)), _tagged(F.col("text")))))
     return rows.select(F.col("id").alias(id_col), licences.alias("licences"), F.array_distinct(F.concat("lines", "wrapped")).alias("sentences"))

@@ -40,3 +40,20 @@ def test_grants_are_told_apart_by_title_and_version(spark):
     ]
     df = spark.createDataFrame([(i, f"# Copyright Some One\n#\n# {t}") for i, (t, _) in enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id: r.licences for r in licence_scan(df).collect()} == {i: want for i, (_, want) in enumerate(texts)}
+
+
+def test_common_licences_full_texts_and_tags(spark):
+    preamble = SENTENCES["gpl-3.0-text-1"].replace("for ", "for\n")
+    sample = f"{SENTENCES['sample-program']}  It is safest so.\n\n    {SENTENCES['gpl-grant']}"
+    texts = [
+        (f"{preamble}\n\n{sample}", ["GPL-3.0"]),
+        (f"{SENTENCES['gpl-grant']}\n\n{preamble}\n\n{sample}", ["GPL-3.0", "GPL-3.0-or-later"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+        ("Eclipse Public License - v 2.0\n\nTHE PROGRAM", ["EPL-2.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("This work is licensed under CC0 1.0 Universal.", ["CC0-1.0"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR MIT */", ["GPL-2.0-or-later", "MIT"]),
+        ("<!-- SPDX-License-Identifier: Zlib-->\n# SPDX-License-Identifier: LGPL-2.1-only", ["LGPL-2.1", "Zlib"]),
+    ]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.licences for r in licence_scan(df).collect()} == {i: want for i, (_, want) in enumerate(texts)}
