@@ -1,11 +1,10 @@
-"""Remove passages that occur more than once in a corpus, by partitioned suffix trees.
+"""Remove passages that occur more than once in a corpus, by hashes of word windows.
 
-Every word position starts a suffix. Suffixes are dealt into groups by a prefix of
-variable length: the first few words where few suffixes begin so, all ``min_words``
-words where a group would outgrow a task's memory. In each group, the suffixes' tree is
-cut at depth ``min_words``: a node there stands for one word sequence, named by a
-64-bit hash of its path, and a node with two or more leaves is a passage that repeats.
-Consecutive leaves of such nodes in a document join into maximal repeats.
+Every run of ``min_words`` words is a window, named by a 64-bit hash. Windows are dealt into
+groups by their first few words; where many windows begin alike, their hashes split them
+further, so that a group fits a task's memory. A hash that a group holds twice is a passage
+that repeats. The words of all such windows go; those that touch or overlap in a document
+make one removed span, which as a whole may occur nowhere else.
 
 Two different sequences share a hash with probability 2**-64 for each pair of windows.
 """
@@ -76,8 +75,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     "Elsewhere" is any other start, in the same text or another; all occurrences go, and
     windows are judged on the input. Returns the columns of ``docs`` with ``text_col``
     holding the kept words joined by one space (``keep_spacing``: with the white space that
-    followed each kept word), plus ``n_words``, ``n_removed`` and ``repeats``, the maximal
-    repeated passages as word positions (start, end). Columns of those names are replaced.
+    followed each kept word), plus ``n_words``, ``n_removed`` and ``removed_spans``, the
+    runs of removed words as word positions (start, end). Columns of those names are replaced.
 
     NULL texts have no words and stay NULL; texts under ``min_words`` words lose nothing;
     repeated rows repeat each other; ids may be NULL or repeat; an empty table gives none.
@@ -99,10 +98,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = rows.mapInArrow(pack, repeats.PACKED).groupBy("part").applyInArrow(repeats.settle(within=True), repeats.FOUND)
     found = found.groupBy(F.col("id").alias("_found_key")).agg(F.collect_list("hashes").alias("_found"))
 
-    names = [c for c in docs.columns if c not in ("n_words", "n_removed", "repeats")]
+    names = [c for c in docs.columns if c not in ("n_words", "n_removed", "removed_spans")]
     kept = docs.select(*(F.col(f"`{c}`") for c in names)).withColumn(_KEY, F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")))
     joined = kept.join(found, F.col(_KEY) == F.col("_found_key"), "left").drop(_KEY, "_found_key")
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != _KEY), "n_words long, n_removed long, repeats array<struct<start:long,end:long>>"])
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != _KEY), "n_words long, n_removed long, removed_spans array<struct<start:long,end:long>>"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -116,13 +115,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 removed.append(gone)
                 spans.append(passages)
             columns = [pa.array(texts, batch.column(c).type) if c == text_col else batch.column(c) for c in names]
-            yield pa.record_batch([*columns, pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, kinds)], names=[*names, "n_words", "n_removed", "repeats"])
+            yield pa.record_batch([*columns, pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, kinds)], names=[*names, "n_words", "n_removed", "removed_spans"])
 
     return joined.mapInArrow(cut, schema)
 
 
 def _cut(text: str | None, found: list[bytes] | None, size: int, keep_spacing: bool) -> tuple[str | None, int, int, list[dict]]:
-    """The text without its repeated words, its words, how many went, and the repeats."""
+    """The text without its repeated words, its words, how many went, and the removed spans."""
     if text is None:
         return None, 0, 0, []
     data = utf8(text)

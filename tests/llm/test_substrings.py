@@ -38,7 +38,7 @@ def test_matches_a_count_of_every_window(spark):
         got = {r.doc_id: r for r in substrings.remove_repeats(df, min_words=12, group_suffixes=capacity).collect()}
         for i, (n, gone, left) in enumerate(brute(texts, 12)):
             assert (got[i].n_words, got[i].n_removed, got[i].text or "") == (n, gone, left), i
-            assert sum(s.end - s.start for s in got[i].repeats) == gone
+            assert sum(s.end - s.start for s in got[i].removed_spans) == gone
 
 
 def test_spacing_is_kept_on_request(spark):
