@@ -1,7 +1,7 @@
 """Runnable corpus jobs: each takes (spark, data folder) and returns a DataFrame.
 
-A data folder holds one Parquet dataset per table: ``documents``, ``labels``, ``benchmark``
-and ``pages``.
+A data folder holds one Parquet dataset per table: ``documents``, ``labels``, ``benchmark``,
+``pages`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontamination, jaccard, licences, packing, quality, substrings, token_counts, toxicity, urls
+from churnlens.llm import decontamination, jaccard, licences, packing, quality, substrings, token_counts, topk, toxicity, urls
 
 COUNT_TOKENIZER, PACK_TOKENIZER, PACK_END = "byte_bpe_50k.json", "word_bpe_49k.json", 2
 TOXIC = 0.7  # scores from here on count as toxic
@@ -67,3 +67,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page, judged by its URL."""
     return urls.judge_urls(table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best-scoring other vectors for every twentieth one."""
+    return topk.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
