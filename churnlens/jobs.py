@@ -21,7 +21,10 @@ from churnlens.plans import (
     breakdowns,
     cleaning,
     current_state,
+    departures,
+    hazards,
     history,
+    lifetime,
     modeling,
     publish,
     reports,
@@ -353,6 +356,18 @@ def charge_change_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.charge_change_churn(reported(spark, data_dir), read_changes(spark, data_dir))
 
 
+def change_paths_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of changes that subscribers often go through before they leave."""
+    return departures.change_paths_before_churn(reported(spark, data_dir), read_changes(spark, data_dir),
+                                                fresh_dir(spark, "change_paths"))
+
+
+def account_churn_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an account's other lines leave more often in the month after one has left."""
+    clean = cleaned(spark, data_dir).select("subscriber_id", "extracted_at", *breakdowns.TIE_COLUMNS, "account_id")
+    return departures.account_churn_spread(clean, read_changes(spark, data_dir), fresh_dir(spark, "churn_spread"))
+
+
 # Publishing -----------------------------------------------------------------------------
 
 def publish_churn_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,6 +389,18 @@ def approx_distinct_customers_by_contract(spark: SparkSession, data_dir: str) ->
     return approximate.approx_distinct_customers_by_contract(cleaned(spark, data_dir))
 
 
+# Risk and value ------------------------------------------------------------------------
+
+def churn_hazard_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each attribute raises or lowers the monthly risk of leaving."""
+    return hazards.churn_hazard_effects(cleaned(spark, data_dir), fresh_dir(spark, "hazards"))
+
+
+def subscriber_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months and revenue each retained subscriber is still expected to bring."""
+    return lifetime.subscriber_lifetime_value(cleaned(spark, data_dir))
+
+
 # Models ---------------------------------------------------------------------------------
 
 def churn_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,8 @@ def reference_sql(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{dep} AS (\n{_strip_comments(_read(dep)[1])}\n)" for dep in deps)
+    if body.startswith("WITH RECURSIVE"):
+        return f"WITH RECURSIVE {ctes},\n{body[len('WITH RECURSIVE'):].lstrip()}"
     if body[:4].upper() == "WITH":
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"

@@ -65,4 +65,11 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool | None = N
         g, e = sorted(g, key=_sort_key), sorted(e, key=_sort_key)
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     for i, (a, b) in enumerate(zip(g, e)):
-        assert a == b, f"row {i}: {a} != {b}"
+        assert all(map(_same, a, b)), f"row {i}: {a} != {b}"
+
+
+def _same(a, b) -> bool:
+    """Equal values; floats summed in another order may differ in their last digits."""
+    if a[0] == b[0] == "num":
+        return math.isclose(a[1], b[1], rel_tol=1e-11, abs_tol=1e-9)
+    return a == b
