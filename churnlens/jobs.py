@@ -26,8 +26,11 @@ from churnlens.plans import (
     history,
     lifetime,
     modeling,
+    notes,
     publish,
     reports,
+    services,
+    shifts,
 )
 from churnlens.session import fresh_dir
 from churnlens.sources.schemas import clean_schema, quarantine_schema
@@ -401,6 +404,26 @@ def subscriber_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetime.subscriber_lifetime_value(cleaned(spark, data_dir))
 
 
+def matched_addon_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn of add-on holders against otherwise alike customers without the add-on."""
+    return services.matched_addon_effect(cleaned(spark, data_dir))
+
+
+def service_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of services whose holders churn unusually often or rarely."""
+    return services.service_combinations(cleaned(spark, data_dir))
+
+
+def churn_note_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words in agents' notes that mark customers who leave."""
+    return notes.churn_note_terms(cleaned(spark, data_dir), fresh_dir(spark, "note_terms"))
+
+
+def churn_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which the daily number of churn events rose or fell for good."""
+    return shifts.churn_level_shifts(read_changes(spark, data_dir))
+
+
 # Models ---------------------------------------------------------------------------------
 
 def churn_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.metrics import MONEY, churned_flag
+from churnlens.plans.accounts import size_band
 from churnlens.plans.breakdowns import TIE_COLUMNS
 from churnlens.plans.current_state import base_rows, cleaned_change_value, usable_changes
 from churnlens.plans.history import moments
@@ -120,12 +121,6 @@ class Contagion:
     slice: int = 60 * 10**6
 
 
-def size_band(lines: Column) -> Column:
-    """The band of an account's number of lines; NULL for a single one."""
-    return (F.when(lines >= 1000, "1000+").when(lines >= 10, "10-999").when(lines >= 4, "4-9")
-            .when(lines >= 2, lines.cast("string")))
-
-
 def account_churn_spread(clean: DataFrame, changes: DataFrame, run_dir: str, rule: Contagion = Contagion()) -> DataFrame:
     """Departures and days watched of lines exposed to another line's departure, and of the others.
 
@@ -137,7 +132,8 @@ def account_churn_spread(clean: DataFrame, changes: DataFrame, run_dir: str, rul
     account as a whole, however many lines it has.
     """
     people = watched(clean, changes, run_dir, ("account_id",)).where("account_id IS NOT NULL")
-    bands = people.groupBy("account_id").agg(size_band(F.count(F.lit(1))).alias("size_band")).where("size_band IS NOT NULL")
+    bands = people.groupBy("account_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    bands = bands.select("account_id", size_band(F.col("n"), F.col("account_id")).alias("size_band"))
     seen = people.where("until > since")
     ends = F.explode(F.array(F.struct(F.col("since").alias("at"), F.lit(-1).alias("lines"), F.lit(0).alias("gone")),
                              F.struct(F.col("until").alias("at"), F.lit(1).alias("lines"), F.col("left").cast("int").alias("gone"))))
