@@ -13,13 +13,21 @@ WHITE_SPACE = (" \t\n\v\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u200
 # or a fraction alone.  "N/A", "1O", "$49.90", "45,10", "NaN" and "#VALUE!" are not.
 PLAIN_NUMERAL = r"\A[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)(?![\s\S])"
 
-# The same numeral as delivered: surrounding white space allowed, and empty or blank text
-# (a missing number) accepted too.  One match replaces trim, empty check and numeral check.
-DELIVERED_NUMERAL = rf"\A[{WHITE_SPACE}]*([+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+))?[{WHITE_SPACE}]*(?![\s\S])"
 
-# A delivered numeral with at most ten digits before the point once leading zeros are
-# dropped: the most a decimal(12,2) holds.
-DELIVERED_MONEY = rf"\A[{WHITE_SPACE}]*([+-]?(0*[0-9]{{1,10}}(\.[0-9]+)?|\.[0-9]+))?[{WHITE_SPACE}]*(?![\s\S])"
+def delivered_numeral(digits: int) -> str:
+    """Pattern of a plain numeral as delivered, with at most ``digits`` before the point.
+
+    Leading zeros don't count.  White space around it is allowed, and empty or blank text (a
+    missing number) matches too: one match replaces trim, empty check and numeral check.
+    """
+    return rf"\A[{WHITE_SPACE}]*([+-]?(0*[0-9]{{1,{digits}}}(\.[0-9]+)?|\.[0-9]+))?[{WHITE_SPACE}]*(?![\s\S])"
+
+
+# No subscription lasts 100,000 months: a longer numeral is a typing error.
+DELIVERED_TENURE = delivered_numeral(5)
+
+# The most a decimal(12,2) holds.
+DELIVERED_MONEY = delivered_numeral(10)
 
 
 def _col(c: Column | str) -> Column:

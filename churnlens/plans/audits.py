@@ -70,7 +70,8 @@ def subscriber_quality_profile(extract: DataFrame) -> DataFrame:
 
     The columns are unpivoted into (column, value) pairs and counted per distinct
     pair first, so each value's checks run once per partition and the shuffle
-    carries one row per distinct value, not one per input row.
+    carries one row per distinct value, not one per input row.  An empty extract gives a
+    row of zeros for each column.
     """
     fields = list(extract.schema.fields)
     pairs = []
@@ -96,15 +97,15 @@ def subscriber_quality_profile(extract: DataFrame) -> DataFrame:
     def total_where(cond):
         return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
 
-    return (per_value.groupBy("pos", "column_name")
-            .agg(F.sum(n).cast("bigint").alias("rows"),
-                 total_where(v.isNull()).alias("nulls"),
-                 total_where(blank).alias("blanks"),
-                 total_where(untrimmed).alias("untrimmed"),
-                 F.count(v).cast("bigint").alias("distinct_values"),
-                 total_where(unparseable).alias("unparseable"))
-            .orderBy("pos")
-            .drop("pos"))
+    columns = extract.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "pos int, column_name string")
+    found = (per_value.groupBy("pos").agg(
+        F.sum(n).cast("bigint").alias("rows"),
+        total_where(v.isNull()).alias("nulls"),
+        total_where(blank).alias("blanks"),
+        total_where(untrimmed).alias("untrimmed"),
+        F.count(v).cast("bigint").alias("distinct_values"),
+        total_where(unparseable).alias("unparseable")))
+    return columns.join(found, "pos", "left").fillna(0).orderBy("pos").drop("pos")
 
 
 def duplicate_subscriber_audit(extract: DataFrame) -> DataFrame:

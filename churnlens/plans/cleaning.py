@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, StringType
 from churnlens.functions.metrics import MONEY
 from churnlens.functions.text import (
     DELIVERED_MONEY,
-    DELIVERED_NUMERAL,
+    DELIVERED_TENURE,
     clean_text,
     fold_yes_no,
     is_blank,
@@ -75,14 +75,16 @@ _MONEY_ROUNDING_RISK = 14
 
 
 def _valid(column: str) -> Column:
-    """NULL, empty or blank, or a plain numeral (spaces around it allowed) that fits its type.
+    """NULL, empty or blank, or a plain numeral (spaces around it allowed) that is possible.
+
+    Money must fit its type; a tenure must be under 100,000 months.
 
     One regular expression on the delivered text decides almost every row; only
     money text long enough to overflow ``decimal(12,2)`` by rounding is also cast.
     """
     raw = F.col(column)
     if column == "tenure":
-        return raw.isNull() | raw.rlike(DELIVERED_NUMERAL)
+        return raw.isNull() | raw.rlike(DELIVERED_TENURE)
     fits = (F.length(raw) < _MONEY_ROUNDING_RISK) | _parsed(column).isNotNull()
     return raw.isNull() | (raw.rlike(DELIVERED_MONEY) & (fits | is_blank(raw)))
 
@@ -123,7 +125,9 @@ def clean_subscribers(extract: DataFrame,
 
     Text is trimmed and empty text becomes NULL; churn is folded to 'Yes'/'No'
     where it spells yes or no; tenure becomes a double and both charges
-    ``decimal(12,2)`` rounded half up to cents; a missing total becomes 0.00.
+    ``decimal(12,2)`` rounded half up to cents; a missing total becomes 0.00.  A tenure of
+    100,000 months or more is a typing error, and its row is rejected like other malformed ones,
+    so reports by month and means of tenure need no rule of their own.
     """
     cols = typed_columns(bands)
     schema = clean_schema()

@@ -11,17 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.metrics import churned_flag
-from churnlens.plans.breakdowns import TIE_COLUMNS, latest_rows
+from churnlens.plans.breakdowns import TIE_COLUMNS, latest_rows, tenure_month
 
 HORIZON = 36  # months looked ahead
 DISCOUNT = 1.01  # what money loses in a month
 
 
-def _month():
-    """Whole months of tenure; a typing error past 2**62 counts as that."""
-    return F.floor(F.least(F.col("tenure"), F.lit(2.0**62))).alias("m")
-
-
 def projections(clean: DataFrame, horizon: int = HORIZON, discount: float = DISCOUNT) -> DataFrame:
     """``contract``, ``m``, ``months``, ``value`` for every contract and month of tenure with rows.
 
@@ -29,7 +24,7 @@ def projections(clean: DataFrame, horizon: int = HORIZON, discount: float = DISC
     same sum with each month discounted, the worth of a charge of 1. Past a contract's longest
     tenure its mean monthly rate applies.
     """
-    rows = clean.where("tenure >= 0").select("contract", _month(), churned_flag().alias("c"))
+    rows = clean.where("tenure >= 0").select("contract", tenure_month().alias("m"), churned_flag().alias("c"))
     seen = rows.groupBy("contract", "m").agg(F.count(F.lit(1)).alias("n"), F.count_if("c").alias("left"))
     # A few dozen rows per contract from here on.
     own = Window.partitionBy("contract")
@@ -59,7 +54,7 @@ def subscriber_lifetime_value(clean: DataFrame, horizon: int = HORIZON, discount
     monthly charge has no expected revenue.
     """
     latest = latest_rows(clean.select("subscriber_id", "extracted_at", *TIE_COLUMNS, "tenure"))
-    kept = latest.where((F.col("tenure") >= 0) & ~churned_flag()).select("subscriber_id", "contract", _month(), "monthly_charges")
+    kept = latest.where((F.col("tenure") >= 0) & ~churned_flag()).select("subscriber_id", "contract", tenure_month().alias("m"), "monthly_charges")
     k, p = kept.alias("k"), projections(clean, horizon, discount).alias("p")
     joined = k.join(p, F.col("k.contract").eqNullSafe(F.col("p.contract")) & (F.col("k.m") == F.col("p.m")))
     return joined.select("subscriber_id", F.col("months").alias("expected_months"),

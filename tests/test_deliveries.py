@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens import jobs, streams
-from churnlens.plans import cleaning
+from churnlens.plans import audits, cleaning
 from churnlens.sources.tables import read_extract, read_named_extract
 
 
@@ -44,9 +44,25 @@ def test_streams_read_folders_of_part_files(spark, sf0001, scratch_dir):
     assert streams.stream_churn_rate_overall(spark, scratch_dir).collect() == jobs.churn_rate_overall(spark, sf0001).collect()
 
 
-def test_one_absurd_tenure_stops_nothing(spark, sf0001, scratch_dir):
-    rows = read_extract(spark, sf0001).limit(50)
-    _written(rows.withColumn("tenure", F.when(F.col("subscriber_id") == rows.first().subscriber_id, "1000000000000000").otherwise(F.col("tenure"))), scratch_dir)
-    assert jobs.segment_profile(spark, scratch_dir).count() > 0
-    assert jobs.churn_by_tenure_month(spark, scratch_dir).agg(F.max("tenure_month")).first()[0] == 2**31 - 1
-    assert jobs.retention_curve(spark, scratch_dir).agg(F.max("tenure_month")).first()[0] == 1200
+@pytest.mark.parametrize("tenure", ["100000", "-" + "9" * 20, "1" * 400])
+def test_an_impossible_tenure_is_quarantined_and_stops_nothing(spark, sf0001, scratch_dir, tenure):
+    rows = read_extract(spark, sf0001).limit(300)
+    first = rows.first().subscriber_id
+    _written(rows.withColumn("tenure", F.when(F.col("subscriber_id") == first, tenure).otherwise(F.col("tenure"))), scratch_dir)
+    rejected = jobs.quarantine_invalid_subscribers(spark, scratch_dir).where(F.col("subscriber_id") == first)
+    assert {r.reject_reason for r in rejected.collect()} == {"tenure"}
+    for job in (jobs.segment_profile, jobs.churn_by_tenure_month, jobs.retention_curve, jobs.subscriber_clusters, jobs.subscriber_lifetime_value):
+        assert job(spark, scratch_dir).count() > 0
+
+
+def test_the_longest_possible_tenure_counts(spark, sf0001, scratch_dir):
+    _written(read_extract(spark, sf0001).limit(50).withColumn("tenure", F.lit(" 099999.5 ")), scratch_dir)
+    assert jobs.segment_profile(spark, scratch_dir).first().avg_tenure == 99999.5
+    assert jobs.churn_by_tenure_month(spark, scratch_dir).first().tenure_month == 99999
+    assert jobs.retention_curve(spark, scratch_dir).count() == 100_000
+
+
+def test_an_empty_delivery_is_profiled_by_column(spark, sf0001):
+    extract = read_extract(spark, sf0001)
+    got = audits.subscriber_quality_profile(extract.limit(0)).collect()
+    assert [r.column_name for r in got] == extract.columns and not any(sum(tuple(r)[1:]) for r in got)
