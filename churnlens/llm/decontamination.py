@@ -104,7 +104,7 @@ class Index:
         return [(i, start, edits) for i, (edits, start) in best.items()]
 
 
-@functools.lru_cache(maxsize=4096)  # copies of a document ask the same
+@functools.lru_cache(maxsize=256)  # copies of a document ask the same
 def align(item: str, region: str, first: int, width: int, most: int) -> tuple[int, int] | None:
     """Fewest edits that make ``item`` out of a part of ``region``, and where that part ends less the item's length.
 
@@ -137,23 +137,52 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     so do repeated documents. A benchmark too large for one block is looked for in several.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    items = benchmark.select(F.col(f"`{item_col}`").alias("item"), F.col(f"`{item_text_col}`").alias("text"))
-    kinds = f"`{id_col}` {rows.schema[0].dataType.simpleString()}, `{item_col}` {items.schema[0].dataType.simpleString()}, start long, edits long"
-    blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // _BLOCK))
+    out = None
+    for index, kind in _indexes(benchmark, item_col, item_text_col, q, edit_share):
+        kinds = f"`{id_col}` {rows.schema[0].dataType.simpleString()}, `{item_col}` {benchmark.schema[item_col].dataType.simpleString()}, start long, edits long"
+        found = rows.mapInArrow(_search(index, kind, [id_col, item_col, "start", "edits"]), kinds)
+        out = found if out is None else out.unionByName(found)
+    return out
 
-    def search(index: Index):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [(n, *hit) for n, text in enumerate(batch.column(1)) if text.as_py() for hit in index.matches(plain(text.as_py()))]
-                columns = list(zip(*found, strict=True)) or [()] * 4
-                yield pa.record_batch([batch.column(0).take(pa.array(columns[0], pa.int64())), pa.array([index.ids[i] for i in columns[1]], batch_kind), pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.int64())], names=[id_col, item_col, "start", "edits"])
 
-        return run
+def pieces(text: str | None, size: int) -> list[str]:
+    """Parts of ``size`` characters, each a quarter further on, and the last one at the end; the whole of a shorter text."""
+    text = plain(text)
+    last = max(0, len(text) - size)
+    return [text[at : at + size] for at in (*range(0, last, max(1, size // 4)), last)]
 
-    out = None
+
+def without_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_text_col: str = "text", piece: int = 96, q: int = 12, edit_share: float = 0.05) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item and no large part of one.
+
+    An item is looked for as by ``contaminated``, but in pieces of ``piece`` characters, so it
+    is still found where other steps have cut some of it away. Each row is judged by its own text, so NULL and repeated ids make no difference. NULL and
+    empty texts stay, and so does everything if the benchmark is empty.
+    """
+    for index, _ in _indexes(benchmark, item_text_col, item_text_col, q, edit_share, piece):
+        clean = F.arrow_udf(lambda texts, index=index: pa.array([not (x.as_py() and index.matches(plain(x.as_py()))) for x in texts], pa.bool_()), "boolean")
+        docs = docs.where(clean(F.col(f"`{text_col}`")))
+    return docs
+
+
+def _indexes(benchmark: DataFrame, item_col: str, text_col: str, q: int, edit_share: float, piece: int | None = None) -> Iterator[tuple[Index, pa.DataType]]:
+    """Blocks of the benchmark of bounded size, whole items or pieces, and the type of the ids."""
+    items = benchmark.select(F.col(f"`{item_col}`").alias("item"), F.col(f"`{text_col}`").alias("text"))
+    blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // _BLOCK))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow()
-        batch_kind = part.schema.field("item").type
-        found = rows.mapInArrow(search(Index.build(part["item"].to_pylist(), part["text"].to_pylist(), q, edit_share)), kinds)
-        out = found if out is None else out.unionByName(found)
-    return out
+        ids, texts = part["item"].to_pylist(), part["text"].to_pylist()
+        if piece:
+            texts = sorted({p for text in texts for p in pieces(text, piece)})
+            ids = texts
+        yield Index.build(ids, texts, q, edit_share), part.schema.field("item").type
+
+
+def _search(index: Index, kind: pa.DataType, names: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(n, *hit) for n, text in enumerate(batch.column(1)) if text.as_py() for hit in index.matches(plain(text.as_py()))]
+            columns = list(zip(*found, strict=True)) or [()] * 4
+            yield pa.record_batch([batch.column(0).take(pa.array(columns[0], pa.int64())), pa.array([index.ids[i] for i in columns[1]], kind), pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.int64())], names=names)
+
+    return run

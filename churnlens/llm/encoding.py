@@ -12,7 +12,7 @@ import re
 import struct
 import unicodedata
 
-_KEEP = 1_000_000  # words remembered by one Python worker
+_KEEP = 300_000  # words remembered by one Python worker
 #: A white-space character goes with the word behind it; further ones before it stand alone.
 _SPACED = re.compile(r"\s\S+|\S+|\s+(?=\s\S)|\s+")
 #: Where a word ends and its punctuation starts.

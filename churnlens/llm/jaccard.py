@@ -70,7 +70,7 @@ def _shared(docs: DataFrame, size: int, parts: int) -> DataFrame:
                     ids, hashes = np.repeat(np.array(list(sets), np.int64), [len(s) for s in sets.values()]), np.concatenate(list(sets.values()))
                     yield repeats.packed_batch(list(repeats.pack(ids, hashes, (hashes % U8(parts)).astype(np.int64), within=False)))
 
-    found = docs.mapInArrow(pack, repeats.PACKED).groupBy("part").applyInArrow(repeats.settle(within=False), repeats.FOUND)
+    found = repeats.dealt(docs.mapInArrow(pack, repeats.PACKED), parts).groupBy("part").applyInArrow(repeats.settle(within=False), repeats.FOUND)
     return found.groupBy(F.col("id").alias("set_key")).agg(F.collect_list("hashes").alias("found"), F.sum(F.octet_length("hashes")).alias("bytes"))
 
 

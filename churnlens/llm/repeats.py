@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 U8 = np.uint64
 #: Row for one group from one slice of the input. ``ids``/``counts`` say whose the ``hashes``
@@ -109,6 +110,14 @@ def settle(within: bool) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
+def dealt(packed: DataFrame, tasks: int) -> DataFrame:
+    """``PACKED`` rows dealt to ``tasks`` tasks by group, where that is more than the session's own number.
+
+    So what a task reads stays the same as a corpus grows.
+    """
+    return packed.repartition(tasks, "part") if tasks > int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions")) else packed
+
+
 def packed_batch(rows: list[tuple]) -> pa.RecordBatch:
     """``PACKED`` rows as one Arrow batch."""
     kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]

@@ -1,10 +1,12 @@
 """Remove passages that occur more than once in a corpus, by hashes of word windows.
 
 Every run of ``min_words`` words is a window, named by a 64-bit hash. Windows are dealt into
-groups by their first few words; where many windows begin alike, their hashes split them
-further, so that a group fits a task's memory. A hash that a group holds twice is a passage
-that repeats. The words of all such windows go; those that touch or overlap in a document
-make one removed span, which as a whole may occur nowhere else.
+groups by the few words in them that hash least. Neighbouring windows mostly share those, so
+a document meets few groups, and gets few answers, however large the corpus is. Where many
+windows share them, their own hashes split them further, so that a group fits a task's
+memory. A hash that a group holds twice is a passage that repeats. The words of all such
+windows go; those that touch or overlap in a document make one removed span, which as a
+whole may occur nowhere else.
 
 Two different sequences share a hash with probability 2**-64 for each pair of windows.
 """
@@ -19,31 +21,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm import repeats
-from churnlens.llm.words import run_hashes, slices, utf8, word_hashes
+from churnlens.llm.words import least_runs, run_hashes, slices, utf8, word_hashes
 
-_PREFIX = 4  # words of the short prefix
-_CELLS = 4096  # classes of short prefixes that are weighed for the plan
+_MARK = 4  # words that decide a window's group
+_CELLS = 4096  # classes of marks that are weighed for the plan
+_GROUPS = 256  # groups at least: as many as a document meets, so that more of them mean no more answers
 _SLICE = 4_000_000  # bytes of text that a task packs at a time
 _KEY, _TEXT = "_row_key", "_row_text"
 
 
-def _suffixes(texts: list[str | None], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per text: class of the short prefix and depth-``size`` path hash of every suffix long enough."""
-    short = min(_PREFIX, size)
+def _windows(texts: list[str | None], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text: class of the mark, and hash, of every window."""
     for text in texts:
         words = word_hashes(utf8(text))
-        labels = run_hashes(words, size)
-        yield (run_hashes(words, short)[: len(labels)] % np.uint64(_CELLS)).astype(np.int64), labels
+        yield (least_runs(words, min(_MARK, size), size) % np.uint64(_CELLS)).astype(np.int64), run_hashes(words, size)
 
 
 def _weights(rows: DataFrame, size: int) -> np.ndarray:
-    """Number of suffixes in each class of short prefixes, over the whole corpus."""
+    """Number of windows in each class of marks, over the whole corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_CELLS, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                for cells, _ in _suffixes([text.as_py()], size):
+                for cells, _ in _windows([text.as_py()], size):
                     total += np.bincount(cells, minlength=_CELLS)
         at = np.flatnonzero(total)
         yield pa.record_batch([pa.array(at), pa.array(total[at])], names=["cell", "n"])
@@ -55,7 +56,7 @@ def _weights(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def _plan(weights: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """First group of each class, and over how many groups longer prefixes split it."""
+    """First group of each class, and over how many groups its windows' hashes split it."""
     split = np.maximum(1, -(-weights // capacity))
     first, group, filled = np.zeros(_CELLS, np.int64), 0, 0
     for cell, (weight, n) in enumerate(zip(weights.tolist(), split.tolist(), strict=True)):
@@ -69,7 +70,7 @@ def _plan(weights: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return first, split
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 35, group_suffixes: int = 2_000_000, keep_spacing: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 35, group_windows: int = 2_000_000, keep_spacing: bool = False) -> DataFrame:
     """Cut every word that lies in a ``min_words``-word sequence found elsewhere, too.
 
     "Elsewhere" is any other start, in the same text or another; all occurrences go, and
@@ -82,20 +83,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated rows repeat each other; ids may be NULL or repeat; an empty table gives none.
     """
     rows = docs.select(F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias(_KEY), F.col(f"`{text_col}`").alias(_TEXT))
-    first, split = _plan(_weights(rows, min_words), group_suffixes)
+    weights = _weights(rows, min_words)
+    first, split = _plan(weights, max(1, min(group_windows, int(weights.sum()) // _GROUPS)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, texts = batch.column(0).to_numpy(), batch.column(1)
             for part in slices([len(t) if (t := x.as_py()) else 1 for x in texts], _SLICE):
-                found = list(_suffixes(texts[part].to_pylist(), min_words))
+                found = list(_windows(texts[part].to_pylist(), min_words))
                 cells, labels = (np.concatenate([x[k] for x in found]) for k in (0, 1))
                 ids = np.repeat(keys[part], [len(x[1]) for x in found])
                 parts = first[cells] + (labels % split[cells].astype(np.uint64)).astype(np.int64)
                 if len(ids):
                     yield repeats.packed_batch(list(repeats.pack(ids, labels, parts, within=True)))
 
-    found = rows.mapInArrow(pack, repeats.PACKED).groupBy("part").applyInArrow(repeats.settle(within=True), repeats.FOUND)
+    found = repeats.dealt(rows.mapInArrow(pack, repeats.PACKED), int(weights.sum()) // group_windows).groupBy("part").applyInArrow(repeats.settle(within=True), repeats.FOUND)
     found = found.groupBy(F.col("id").alias("_found_key")).agg(F.collect_list("hashes").alias("_found"))
 
     names = [c for c in docs.columns if c not in ("n_words", "n_removed", "removed_spans")]

@@ -177,14 +177,21 @@ def toxicity(docs: DataFrame, model: Model, text_col: str = "text", score_col: s
     NULL and empty texts get the score of a text that says nothing; a column of the same name
     is replaced; an empty table stays empty.
     """
-    score = F.pandas_udf(lambda texts: texts.map(model.score).astype(float), "double")
+    score = F.arrow_udf(lambda texts: pa.array([model.score(x.as_py()) for x in texts], pa.float64()), "double")
     return docs.withColumn(score_col, score(F.col(f"`{text_col}`")))
 
 
-def learning_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents that a model may learn from: all but the third that is held out."""
-    known = labels.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("_labelled"), F.col("toxic").alias("_toxic"))
-    return docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_labelled"))
+def learning_rows(docs: DataFrame, labels: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Labelled documents that a model may learn from: all but the third that is held out.
+
+    Of more than ``most`` of them about so many are taken, picked by a hash of their id. So their
+    ids fit every task, and no text is shuffled to meet its label.
+    """
+    known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("_labelled"), F.col("toxic").alias("_toxic"))
+    share = most / max(known.count(), 1)
+    if share < 1:
+        known = known.where(F.pmod(F.xxhash64("_labelled"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("_labelled"))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -35,15 +35,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_cache = {"up": _powers(_MULTIPLIER, 1 << 16), "down": _powers(_INVERSE, 1 << 16)}
+_KEPT = 1 << 16  # longer texts must not leave larger tables behind
+_tables = {_MULTIPLIER: _powers(_MULTIPLIER, _KEPT), _INVERSE: _powers(_INVERSE, _KEPT)}
 
 
-def _grown(name: str, base: int, n: int) -> np.ndarray:
-    if n > len(_cache[name]):
-        if n > 1 << 21:  # one very long text must not stay in memory as a table
-            return _powers(base, n)
-        _cache[name] = _powers(base, 2 * n)
-    return _cache[name][:n]
+def _first_powers(base: int, n: int) -> np.ndarray:
+    return _tables[base][:n] if n <= _KEPT else _powers(base, n)
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -57,8 +54,16 @@ def word_hashes(data: bytes) -> np.ndarray:
         return np.zeros(0, np.uint64)
     codes = _CODE[raw]
     codes[space] = 0
-    codes *= _grown("up", _MULTIPLIER, len(raw))
-    return mix(np.add.reduceat(codes, starts) * _grown("down", _INVERSE, len(raw))[starts])
+    codes *= _first_powers(_MULTIPLIER, len(raw))
+    return mix(np.add.reduceat(codes, starts) * _first_powers(_INVERSE, len(raw))[starts])
+
+
+def least_runs(words: np.ndarray, run: int, size: int) -> np.ndarray:
+    """For every ``size`` consecutive words, the least hash of ``run`` consecutive words among them."""
+    found, wide, span = run_hashes(words, run), 1, size - run + 1
+    while 2 * wide <= span:
+        found, wide = np.minimum(found[:-wide], found[wide:]), 2 * wide
+    return np.minimum(found[: len(found) - (span - wide)], found[span - wide :])
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -72,8 +77,8 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
         for k in range(size):
             total += words[k : k + n] * factors[k]
         return mix(total)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * _grown("up", _MULTIPLIER, len(words)), dtype=np.uint64)))
-    return mix((sums[size:] - sums[:-size]) * _grown("down", _INVERSE, len(words))[:n])
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * _first_powers(_MULTIPLIER, len(words)), dtype=np.uint64)))
+    return mix((sums[size:] - sums[:-size]) * _first_powers(_INVERSE, len(words))[:n])
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

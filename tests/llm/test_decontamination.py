@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from churnlens.llm.decontamination import contaminated, plain
+from churnlens.llm.decontamination import contaminated, pieces, plain, without_items
 
 
 def fewest_edits(item, text):
@@ -44,3 +44,22 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "some text that is long enough")], "item_id long, text string")
     assert contaminated(docs, items).count() == 1
     assert contaminated(docs.limit(0), items).count() == contaminated(docs, items.limit(0)).count() == 0
+    assert without_items(docs, items).count() == 0
+    assert without_items(docs.limit(0), items).count() == 0
+    assert without_items(docs, items.limit(0)).count() == 1
+
+
+def test_rows_are_judged_one_by_one_and_parts_of_items_are_found(spark):
+    item = " ".join(f"word{i:03}" for i in range(60))
+    left = " ".join(item.split()[:20])  # what is left after most of it was cut
+    rows = [(None, f"so {item.upper()} it goes"), (None, "clean"), (7, f"{left} and on"), (7, "clean, too"), (7, " ".join(item.split()[3:9])), (8, None), (9, "")] * 2
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, item_id string").repartition(3)
+    got = without_items(docs, spark.createDataFrame([(1, item), (2, None)], "item_id long, text string"))
+    assert sorted(map(str, got.collect())) == sorted(str(r) for r in docs.collect() if r.text in ("clean", "clean, too", None, "", rows[4][1]))
+
+
+def test_pieces_reach_the_end():
+    assert pieces("abcdefghij", 4) == ["abcd", "bcde", "cdef", "defg", "efgh", "fghi", "ghij"]
+    assert pieces(" A\n b ", 96) == ["a b"] and pieces(None, 5) == [""]
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 200)))
+    assert all(any(p in text[at : at + 12] for p in pieces(text, 10)) for at in range(189))

@@ -34,8 +34,8 @@ def made_texts():
 def test_matches_a_count_of_every_window(spark):
     texts = made_texts()
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, n_words string").repartition(3)
-    for capacity in (2_000_000, 50):  # 50: nearly every prefix class is split by longer prefixes
-        got = {r.doc_id: r for r in substrings.remove_repeats(df, min_words=12, group_suffixes=capacity).collect()}
+    for capacity in (2_000_000, 50):  # 50: nearly every group is split
+        got = {r.doc_id: r for r in substrings.remove_repeats(df, min_words=12, group_windows=capacity).collect()}
         for i, (n, gone, left) in enumerate(brute(texts, 12)):
             assert (got[i].n_words, got[i].n_removed, got[i].text or "") == (n, gone, left), i
             assert sum(s.end - s.start for s in got[i].removed_spans) == gone
