@@ -205,7 +205,7 @@ def duplicate_subscriber_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rate per value of every categorical attribute."""
-    return breakdowns.churn_by_attribute(cleaned(spark, data_dir))
+    return breakdowns.churn_by_attribute(cleaning.valid_subscribers(read_extract(spark, data_dir)))
 
 
 def churn_by_contract_tenure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.metrics import REPORT, exact_mean, exact_ratio
+from churnlens.operators.folding import row_count, value_count
 from churnlens.operators.shares import with_minimum, with_shares
 
 
@@ -19,9 +20,9 @@ def revenue_split(df: DataFrame, by: Sequence[str], amount: str, periods: int =
     total is NULL when a group has no amount at all.
     """
     agg = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("customers"),
+        row_count(df).alias("customers"),
         F.sum(amount).alias("_total"),
-        F.count(amount).alias("_cnt"),
+        value_count(df, amount).alias("_cnt"),
     )
     agg = with_shares(agg, {"pct_of_revenue": "_total"}, scale=2, over=over)
     return agg.select(
@@ -42,9 +43,9 @@ def premium_over_lowest(df: DataFrame, by: Sequence[str], amount: str, *,
     cheapest group shows 0.00 exactly.  NULL when the lowest mean is 0 or NULL.
     """
     agg = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("customers"),
+        row_count(df).alias("customers"),
         F.sum(amount).alias("_total"),
-        F.count(amount).alias("_cnt"),
+        value_count(df, amount).alias("_cnt"),
     )
     agg = with_shares(agg, {"pct_of_customers": "customers"}, over=over)
     agg = agg.withColumn("avg_monthly_charges", exact_mean(F.col("_total"), F.col("_cnt")))
@@ -65,9 +66,9 @@ def loss_attribution(df: DataFrame, outcome: Column, by: Sequence[str], amount:
     whole loss and need not add up to 100.
     """
     agg = df.where(outcome).groupBy(*by).agg(
-        F.count(F.lit(1)).alias(size),
+        row_count(df).alias(size),
         F.sum(amount).alias("_lost"),
-        F.count(amount).alias("_cnt"),
+        value_count(df, amount).alias("_cnt"),
     )
     agg = with_shares(agg, {"pct_of_revenue_lost": "_lost"}, scale=2, over=over)
     out = agg.select(

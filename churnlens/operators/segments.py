@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.metrics import REPORT, exact_mean
+from churnlens.operators.folding import row_count, value_count
 from churnlens.operators.shares import with_shares
 
 
-def mean_parts(column: str, scale: int, cast=None) -> list:
+def mean_parts(df: DataFrame, column: str, cast=None) -> list:
     """Aggregates for an exact mean of ``column``: its sum and its non-NULL count."""
     value = F.col(column) if cast is None else F.col(column).cast(cast)
-    return [F.sum(value).alias(f"_sum_{column}"), F.count(value).alias(f"_cnt_{column}")]
+    return [F.sum(value).alias(f"_sum_{column}"), value_count(df, column).alias(f"_cnt_{column}")]
 
 
 def mean_from_parts(column: str, scale: int):
@@ -35,9 +36,9 @@ def segment_summary(df: DataFrame, by: Sequence[str], *,
     """
     means = dict(means or {})
     totals = dict(totals or {})
-    aggs = [F.count(F.lit(1)).alias(size)]
+    aggs = [row_count(df).alias(size)]
     for column, scale, cast in means.values():
-        aggs += mean_parts(column, scale, cast)
+        aggs += mean_parts(df, column, cast)
     for name, column in totals.items():
         aggs.append(F.sum(column).cast(REPORT).alias(name))
     agg = df.groupBy(*by).agg(*aggs)

@@ -9,10 +9,10 @@ grand total are offered:
   handful of category values and does not grow with the data.  A filter placed
   after the share stays above the window, so a segment filter never changes the
   denominator and the input is scanned once.
-* ``over="subquery"``: a scalar subquery over the same aggregate.  Spark reuses
-  the aggregate's shuffle for it, so the input is still scanned once, and no
-  single partition ever holds the group rows.  Use it for groupings whose
-  cardinality grows with the data, such as billing accounts.
+* ``over="subquery"``: a scalar subquery over the same aggregate.  No single
+  partition ever holds the group rows, but the aggregate is computed twice.  Use it
+  for groupings whose cardinality grows with the data, where no plain sum over the
+  input gives the total.
 """
 
 from __future__ import annotations

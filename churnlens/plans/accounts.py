@@ -3,8 +3,8 @@
 The account count grows with the data and one business account can hold a
 large part of all rows, so these reports never gather accounts into one
 partition: per-account sums combine map-side (a hot account costs one row per
-input partition), grand totals come from a scalar subquery that reuses the
-aggregate's shuffle, and the top-k report keeps only the best rows per partition.
+input partition), the grand total is a plain sum over the churned rows, and the top-k
+report keeps only the best rows per partition.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.metrics import REPORT, exact_pct
-from churnlens.operators.shares import with_shares
 from churnlens.plans.reports import churned
 
 
@@ -25,7 +24,8 @@ def revenue_at_risk_by_account(clean: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(churned(), F.col("monthly_charges"))),
                    F.lit(0).cast("decimal(12,2)")).alias("_lost"),
     )
-    agg = with_shares(agg, {"pct_of_revenue_lost": "_lost"}, scale=2, over="subquery")
+    total = clean.where(churned()).agg(F.sum("monthly_charges")).scalar()
+    agg = agg.withColumn("pct_of_revenue_lost", exact_pct(F.col("_lost"), total, 2))
     return agg.select(
         "account_id", "subscribers", "churned",
         exact_pct(F.col("churned"), F.col("subscribers")).alias("churn_rate"),

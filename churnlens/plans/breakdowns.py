@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.metrics import MONEY, REPORT, churned_flag, exact_pct, exact_ratio
+from churnlens.functions.text import clean_text, fold_yes_no
+from churnlens.operators.folding import folded
 from churnlens.operators.rates import outcome_rate
 from churnlens.operators.revenue import loss_attribution
 from churnlens.operators.shares import with_shares
@@ -36,14 +38,16 @@ def churn_by_attribute(clean: DataFrame, attributes=ATTRIBUTES) -> DataFrame:
 
     Each row is unpivoted into one (attribute, value) pair per attribute inside
     the scan's stage and combined map-side, so the shuffle carries one row per
-    attribute value and partition.
+    attribute value and partition.  Values and churn are cleaned after that, so the text
+    columns may be as delivered.
     """
     pairs = [F.struct(F.lit(i).alias("pos"), F.lit(a).alias("attribute"),
                       F.col(a).cast("string").alias("value"))
              for i, a in enumerate(attributes)]
-    long = clean.select(F.explode(F.array(*pairs)).alias("p"), churned().alias("_churned"))
-    long = long.select("p.*", "_churned")
-    rates = outcome_rate(long, F.col("_churned"), ["pos", "attribute", "value"])
+    long = clean.select(F.explode(F.array(*pairs)).alias("p"), "churn").select("p.*", "churn")
+    counts = folded(long, ["pos", "attribute", "value", "churn"], {})
+    counts = counts.withColumns({"value": clean_text("value"), "churn": fold_yes_no(clean_text("churn"))})
+    rates = outcome_rate(counts, churned(), ["pos", "attribute", "value"])
     return (rates.orderBy("pos", F.asc_nulls_first("value"))
             .select("attribute", "value", "customers", "churned", "churn_rate"))
 

@@ -135,6 +135,14 @@ def clean_subscribers(extract: DataFrame,
             .select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]))
 
 
+def valid_subscribers(extract: DataFrame) -> DataFrame:
+    """The rows that cleaning keeps, banded but with their text as delivered.
+
+    For reports that count distinct values first and clean those few afterwards.
+    """
+    return extract.where(reject_reason().isNull()).withColumn("tenure_segment", tenure_segment(_parsed("tenure")))
+
+
 def quarantine_invalid_subscribers(extract: DataFrame) -> DataFrame:
     """Raw extract rows that cleaning rejects, unchanged, with ``reject_reason``."""
     reason = reject_reason()

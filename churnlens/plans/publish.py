@@ -1,7 +1,7 @@
 """Publish the fifteen churn reports as tables a BI tool can read.
 
-The extract is cleaned once and written; every report then reads that cleaned
-table instead of re-cleaning the extract.  Each report goes to a new version
+The cleaned rows are read once and folded by everything that reports group by; the reports
+then read that small table.  Each report goes to a new version
 folder, and its catalog table is switched to the new version only after the
 write has committed, so a reader of a report table sees either the previous
 publication or this one, never part of each.  Publishing the same input again
@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from churnlens.plans.reports import REPORTS
+from churnlens.plans.reports import REPORTS, report_facts
 from churnlens.sources.sinks import write_table
 
 PUBLISHED_SCHEMA = StructType([StructField("report", StringType(), False),
@@ -37,12 +37,16 @@ def publish_reports(spark: SparkSession, clean: DataFrame, out_dir: str,
     ``row_count`` is counted on the table as written.  With ``table_prefix``,
     catalog table ``<prefix><report>`` is pointed at each new version.  Reports
     are written ``concurrency`` at a time, as separate Spark jobs that share the
-    cluster, and are listed in the order given.
+    cluster, and are listed in the order given.  They see the folded rows of
+    :func:`~churnlens.plans.reports.report_facts`, written to ``out_dir/facts``.
     """
+    folded = report_facts(clean)
+    facts = spark.read.schema(folded.schema).parquet(write_table(folded, f"{out_dir.rstrip('/')}/facts"))
+
     def publish_one(item):
         name, report = item
         table = f"{table_prefix}{name}" if table_prefix else None
-        path = write_table(report(clean), f"{out_dir.rstrip('/')}/{name}", name=table)
+        path = write_table(report(facts), f"{out_dir.rstrip('/')}/{name}", name=table)
         return name, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:

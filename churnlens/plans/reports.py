@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.metrics import TENURE_DECIMAL, TENURE_SCALE, is_churned
 from churnlens.operators.cohorts import cohort_split
+from churnlens.operators.folding import folded
 from churnlens.operators.rates import outcome_rate, outcome_ratio
 from churnlens.operators.revenue import loss_attribution, premium_over_lowest, revenue_split
 from churnlens.operators.segments import segment_summary
@@ -207,6 +208,16 @@ def internet_type_churn(clean: DataFrame) -> DataFrame:
     })
 
 
+# Columns that the reports group, filter or label by, all with a handful of values.
+REPORT_KEYS = ("contract", "gender", "senior_citizen", "tenure_segment", "payment_method", "churn", "phone_service",
+               "internet_service", "streaming_tv", "streaming_movies", "online_security")
+
+
+def report_facts(clean: DataFrame) -> DataFrame:
+    """The cleaned rows folded by all report keys: every report gives the same on it as on the rows."""
+    return folded(clean, REPORT_KEYS, {"tenure": TENURE_DECIMAL.simpleString(), "monthly_charges": None})
+
+
 # The fifteen published analyses, by report name, in publishing order.
 REPORTS = {
     "churn_rate_overall": churn_rate_overall,

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from churnlens import jobs
-from churnlens.plans import accounts, reports
+from churnlens.plans import accounts, publish, reports
 
 
 def _formatted(df) -> str:
@@ -62,6 +62,27 @@ def test_flagship_on_the_cleaned_table_pushes_the_churn_filter_into_the_scan(spa
 
 def test_account_shares_never_gather_accounts_in_one_partition(spark, sf001):
     df = accounts.revenue_at_risk_by_account(jobs.cleaned(spark, sf001))
-    plan = _plan(df)
-    assert "SinglePartition" not in plan.split("Subquery")[0]
-    assert "ReusedExchange" in plan or "Subquery" in plan
+    groups, total = _plan(df).split("Subqueries", 1)
+    assert "SinglePartition" not in groups
+    # The total reads two columns and shuffles one sum per task, not the accounts again.
+    assert "hashpartitioning" not in total and "account_id" not in _read_schema(total)
+
+
+def test_published_reports_share_one_scan_of_the_cleaned_rows(spark, sf0001, scratch_dir):
+    clean = jobs.cleaned(spark, sf0001)
+    read = []
+
+    def noting(report):
+        return lambda facts: (read.extend(facts.inputFiles()), report(facts))[1]
+
+    publish.publish_reports(spark, clean, scratch_dir, {name: noting(r) for name, r in reports.REPORTS.items()}, table_prefix=None)
+    assert read and all("/facts/" in file for file in read)
+
+
+def test_attributes_are_trimmed_after_they_are_counted(spark, sf001):
+    """One task trims a few hundred values instead of every row's."""
+    plan = _plan(jobs.churn_by_attribute(spark, sf001))
+    rows, _, counts = plan[plan.index("\n(1) "):].partition(") Exchange")
+    trimmed = re.compile(r"trim\((\w+)#")
+    assert set(trimmed.findall(rows)) <= {"tenure", "monthly_charges", "total_charges"}
+    assert set(trimmed.findall(counts)) >= {"value", "churn"}
