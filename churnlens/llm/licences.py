@@ -75,7 +75,10 @@ TEXTS = {
     "LGPL-2.1": ["This license, the Lesser General Public License, applies to some specially designated software packages--typically libraries--of the Free Software Foundation and other authors who decide to use it."],
     "LGPL-3.0": ["This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below."],
     "AGPL-3.0": ["The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the community in the case of network server software."],
-    "Apache-2.0": ['"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.'],
+    "Apache-2.0": ['"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.', "Licensed under the Apache License 2.0.", "Licensed under the Apache 2.0 License.", "Licensed under the Apache License, v2.0."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
+    "ISC": ["Licensed under the ISC License."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Licensed under the Mozilla Public License, version 2.0.", "Licensed under the Mozilla Public License 2.0."],
     "EPL-1.0": ["Eclipse Public License - v 1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html", "Licensed under the Eclipse Public License 1.0."],
     "EPL-2.0": ["Eclipse Public License - v 2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 which is available at http://www.eclipse.org/legal/epl-2.0.", "Licensed under the Eclipse Public License 2.0."],
@@ -120,6 +123,10 @@ def _identifiers() -> dict[str, str]:
 
 _CLAUSES = _identifiers()
 _FREE = "is free software"  # whatever a grant calls the work, and with a copyright line before it
+#: Whoever's name may not be used, and whoever's contributors.
+_NAMES = "be used to endorse or promote products derived from this software without specific prior written permission"
+#: A notice within a sentence, such as "This project is licensed under ... - see the LICENSE file for details."
+_NOTICE = r"^(?:.*(?<!not) )?(?:licensed|released|distributed|available) under (?:the terms of )?(?:the )?(.*?)(?: see .*)?$"
 
 
 def _steps(keys: list[str]) -> list[str]:
@@ -131,7 +138,8 @@ def _known(sentences: Column) -> Column:
     """The identifiers of the known ones among ``sentences``, in order."""
     table = F.create_map(*(F.lit(x) for pair in _CLAUSES.items() for x in pair))
     forms = F.transform(sentences, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
-    found = F.transform(forms, lambda s: F.when(s.endswith(_FREE), F.lit(_CLAUSES[f"this program {_FREE}"])).otherwise(F.element_at(table, s)))
+    notice = lambda s: F.when(s.contains(" under "), F.element_at(table, F.regexp_replace(s, _NOTICE, "licensed under the $1")))
+    found = F.transform(forms, lambda s: F.when(s.endswith(_FREE), F.lit(_CLAUSES[f"this program {_FREE}"])).when(s.endswith(_NAMES), F.lit("bsd-names")).otherwise(F.coalesce(F.element_at(table, s), notice(s))))
     return F.filter(found, lambda x: x.isNotNull())
 
 

@@ -5,7 +5,9 @@ each distinct host is joined with the counts of its own substrings only, so no c
 word list travels to the tasks, and the likeliest split is found by dynamic programming. The
 words of ``UNWANTED`` have a fixed rate in it, whether or not any page holds them. A
 multinomial naive Bayes over host and path words then judges what no rule covers. It
-learns from all pages, those whose hosts hold a word of ``UNWANTED`` being the bad ones.
+learns from all pages. The bad ones are those whose host holds a word of ``UNWANTED``, or
+whose text keeps using such words; so hosts with harmless names are found, too, by the
+words they share with others whose pages say what they sell.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ _LONGEST = 20  # letters of a word
 _LISTED = 5e-5  # rate of an unwanted word: four letters of it stand out even beside an unknown word
 _MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*>|&#?\w+;"
 _ADDRESS = r"(?<![\w.-])[\w-]++\.[\w-][\w.-]*+"  # names hosts, whose words run together
+_MENTIONS = 3  # unwanted words in the text of a bad page
 _FLOOR = 1e-6  # rate of a word that a class has never seen: in both alike, whatever their sizes
 
 
@@ -119,9 +122,11 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     alone. Repeated pages get equal verdicts; an empty table gives none.
     """
     host, path = url_parts(F.col(f"`{url_col}`"))
-    rows = pages.select(F.col(f"`{id_col}`").alias("id"), host.alias("host"), path.alias("path"))
-    words = host_words(rows.select("host"), pages.select(page_text(F.col(f"`{html_col}`")).alias("text")), unwanted)
-    split = rows.join(words, "host", "left").withColumn("bad", F.arrays_overlap("words", F.array(*(F.lit(w) for w in unwanted))))
+    text = page_text(F.col(f"`{html_col}`"))
+    says = F.regexp_count(text, F.lit(rf"(?i)\b(?:{'|'.join(unwanted)})\b")) >= _MENTIONS if unwanted else F.lit(False)
+    rows = pages.select(F.col(f"`{id_col}`").alias("id"), host.alias("host"), path.alias("path"), F.coalesce(says, F.lit(False)).alias("says"))
+    words = host_words(rows.select("host"), pages.select(text.alias("text")), unwanted)
+    split = rows.join(words, "host", "left").withColumn("bad", F.col("says") | F.coalesce(F.arrays_overlap("words", F.array(*(F.lit(w) for w in unwanted)).cast("array<string>")), F.lit(False)))
     split = split.withColumn("buckets", F.transform(F.concat(F.coalesce("words", F.array().cast("array<string>")), _words(F.col("path"))), lambda w: F.pmod(F.xxhash64(w), F.lit(_BUCKETS))))
     counted = split.select(F.explode_outer("buckets").alias("bucket"), F.coalesce("bad", F.lit(False)).alias("bad")).groupBy("bucket", "bad").count().collect()  # 2 * _BUCKETS rows at most
     n = np.zeros((2, _BUCKETS))

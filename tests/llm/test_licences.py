@@ -57,3 +57,21 @@ def test_common_licences_full_texts_and_tags(spark):
     ]
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id: r.licences for r in licence_scan(df).collect()} == {i: want for i, (_, want) in enumerate(texts)}
+
+
+def test_holders_may_have_any_name_and_notices_stand_in_sentences(spark):
+    s = SENTENCES
+    bsd = "\n".join([s["bsd-grant"], "1. " + s["bsd-source"], "2. " + s["bsd-binary"]])
+    names = s["bsd-names"]
+    texts = [
+        (f"{bsd}\n3. {names.replace('the copyright holder', 'Some Lab, Inc.')}", ["BSD-3-Clause"]),
+        (f"{bsd}\n3. {names.replace('Neither the name of the copyright holder nor the names of its contributors may', 'The name of the author may not')}", ["BSD-3-Clause"]),
+        ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+        ("Licensed under the Apache License 2.0.", ["Apache-2.0"]),
+        ("The tool is released under the terms of the Apache License, Version 2.0.", ["Apache-2.0"]),
+        ("Distributed under the BSD 3-Clause License.", ["BSD-3-Clause"]),
+        ("It is not licensed under the MIT License.", []),
+        ("A licence is under review.", []),
+    ]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.licences for r in licence_scan(df).collect()} == {i: want for i, (_, want) in enumerate(texts)}

@@ -49,3 +49,13 @@ def test_unwanted_words_are_found_whatever_the_pages_say(spark):
     rows = [(i, f"http://{'freebets' if i % 4 == 0 else 'daily'}.example.com/{i}", "<title>News</title>") for i in range(40)]
     got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id for r in got if r.verdict == "block"} == set(range(0, 40, 4))
+
+
+def test_a_harmless_name_is_judged_by_what_its_pages_say(spark):
+    """Made-up pages of a host whose name holds no unwanted word, some of them without a telling text."""
+    sells = "<title>Lucky</title><p>Casino and poker, bets on all jackpot games</p>"
+    plain = "<title>Daily</title><p>News of the day, lucky fox and garden ads</p>"
+    rows = [(i, f"http://luckyfox.example.com/{i}", sells if i % 4 else None) for i in range(40)]
+    rows += [(100 + i, f"http://dailynews.example.com/{i}", plain) for i in range(160)]
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == set(range(40))
