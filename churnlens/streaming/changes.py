@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from churnlens.functions.time import utc_month
 from churnlens.plans.current_state import (
@@ -30,8 +31,9 @@ from churnlens.plans.current_state import (
     churn_events,
     winning_changes,
 )
+from churnlens.sources.schemas import CHANGES_SCHEMA
 from churnlens.streaming.cleaning import StreamPaths
-from churnlens.streaming.snapshots import latest_per_key, latest_snapshot, write_epoch
+from churnlens.streaming.snapshots import latest_per_key, latest_snapshot, read_epochs, write_epoch
 from churnlens.streaming.sources import changes_stream
 
 
@@ -56,7 +58,7 @@ def start_winner_stream(spark: SparkSession, source: str, paths: StreamPaths,
 
 def current_state(spark: SparkSession, clean: DataFrame, paths: StreamPaths) -> DataFrame:
     """The current subscriber state from the cleaned rows and the winner log so far."""
-    log = spark.read.parquet(paths.output)
+    log = read_epochs(spark, paths.output, winning_changes(spark.createDataFrame([], CHANGES_SCHEMA)).schema)
     winners = latest_per_key(log, "subscriber_id", list(CHANGE_FIELDS))
     return apply_winners(base_rows(clean), winners)
 
@@ -80,8 +82,8 @@ def start_monthly_event_streams(spark: SparkSession, source: str, events: Stream
 def monthly_events(spark: SparkSession, events: StreamPaths, subscribers: StreamPaths,
                    ) -> DataFrame:
     """Churn events and churning subscribers per month as of the last batches."""
-    e = latest_snapshot(spark, events.output)
-    s = latest_snapshot(spark, subscribers.output)
+    e = latest_snapshot(spark, events.output, StructType.fromDDL("month date, churn_events long"))
+    s = latest_snapshot(spark, subscribers.output, StructType.fromDDL("month date, subscribers long"))
     return (e.join(s, "month", "full")
             .select("month", F.coalesce("churn_events", F.lit(0)).cast("bigint").alias("churn_events"),
                     F.coalesce("subscribers", F.lit(0)).cast("bigint").alias("subscribers"))
