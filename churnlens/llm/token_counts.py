@@ -1,7 +1,7 @@
 """Token counts of documents of any length, encoded in overlapping chunks.
 
 A long text is cut into chunks that overlap. Where two chunks meet, the count is spliced
-at a boundary both of them have: a place before white space from which on their tokens
+at a boundary both of them have: a place beside white space from which on their tokens
 agree to the end of the overlap. If they never agree, the overlap is doubled, in the end
 up to the whole text, so no count is ever guessed. Memory follows the chunk, not the text.
 """
@@ -22,21 +22,19 @@ _AGREE = 4  # boundaries in a row that both chunks must have
 
 def _blocks(own: Encoder, text: str) -> tuple[np.ndarray, np.ndarray]:
     """Offsets at which tokens or groups of tokens start, and how many tokens start there."""
-    units = own.units(text)
+    units = own.units(text) if own.spaced else None
     if units is None:
         at = np.array([start for start, _ in own.tokenizer.encode(text, add_special_tokens=False).offsets], np.int64)
         return np.unique(at, return_counts=True)
     own.learn(set(units))
     sizes = np.array([len(u) for u in units], np.int64)
-    if not own.spaced:
-        raise ValueError("chunks need a tokenizer that keeps white space")
     return np.cumsum(sizes) - sizes, np.array([len(own.known[u]) // 4 for u in units], np.int64)
 
 
-def _splice(text: str, left: tuple, right: tuple, start: int) -> int | None:
+def _splice(text: str, left: tuple, right: tuple, start: int, spaced: bool) -> int | None:
     """The first offset of ``text`` from which on both chunks agree up to the left one's end.
 
-    The left chunk's last block may be cut short, so it has no say.
+    It stands before white space, or behind it where tokens leave white space out. The left chunk's last block may be cut short, so it has no say.
     """
     (a, n), (b, m) = left, right
     a, n, b = a[:-1], n[:-1], b + start
@@ -49,7 +47,7 @@ def _splice(text: str, left: tuple, right: tuple, start: int) -> int | None:
     wrong = np.flatnonzero(~same)
     agreed = x[len(x) - size :][wrong[-1] + 1 if len(wrong) else 0 :]
     agreed = agreed[: max(0, len(agreed) - _AGREE + 1)]
-    return next((int(p) for p in agreed if text[p].isspace()), None)
+    return next((int(p) for p in agreed if text[p if spaced else p - 1].isspace()), None)
 
 
 def count(own: Encoder, text: str, chunk: int, overlap: int) -> int:
@@ -64,7 +62,7 @@ def count(own: Encoder, text: str, chunk: int, overlap: int) -> int:
             start = max(base, end - width)
             stop = min(len(text), end + chunk)
             right = _blocks(own, text[start:stop])
-            at = _splice(text, (left[0] + base, left[1]), right, start) if start > base else None
+            at = _splice(text, (left[0] + base, left[1]), right, start, own.spaced) if start > base else None
             if at is not None:
                 total += int(left[1][(left[0] + base >= begin) & (left[0] + base < at)].sum())
                 begin = at

@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from churnlens.llm import packing, token_counts
@@ -25,13 +26,14 @@ def made_texts():
     return [*out, None, "", " ", "\n\n"]
 
 
-def test_counts_match_the_library_for_any_chunk(spark):
+@pytest.mark.parametrize("tokenizer", [COUNTED, PACKED])
+def test_counts_match_the_library_for_any_chunk(spark, tokenizer):
     texts = made_texts()
-    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], COUNTED))
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer))
     want = {i: (len((t or "").encode()), len(whole.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(texts)}
     df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int").repartition(3)
     for chunk, overlap in ((1 << 16, 512), (700, 20)):
-        got = token_counts.token_counts(df, COUNTED, 100, chunk=chunk, overlap=overlap).collect()
+        got = token_counts.token_counts(df, tokenizer, 100, chunk=chunk, overlap=overlap).collect()
         assert {r.doc_id: (r.n_bytes, r.n_tokens) for r in got} == want
         assert all(r.over_limit == (r.n_tokens > 100) for r in got)
 
