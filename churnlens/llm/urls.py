@@ -6,7 +6,7 @@ word list travels to the tasks, and the likeliest split is found by dynamic prog
 words of ``UNWANTED`` have a fixed rate in it, whether or not any page holds them. A
 multinomial naive Bayes over host and path words then judges what no rule covers. It
 learns from all pages. The bad ones are those whose host holds a word of ``UNWANTED``, or
-whose text keeps using such words; so hosts with harmless names are found, too, by the
+whose text uses several of them; so hosts with harmless names are found, too, by the
 words they share with others whose pages say what they sell.
 """
 
@@ -31,7 +31,7 @@ _LONGEST = 20  # letters of a word
 _LISTED = 5e-5  # rate of an unwanted word: four letters of it stand out even beside an unknown word
 _MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*>|&#?\w+;"
 _ADDRESS = r"(?<![\w.-])[\w-]++\.[\w-][\w.-]*+"  # names hosts, whose words run together
-_MENTIONS = 3  # unwanted words in the text of a bad page
+_SEVERAL = 3  # different unwanted words in the text of a bad page
 _FLOOR = 1e-6  # rate of a word that a class has never seen: in both alike, whatever their sizes
 
 
@@ -63,6 +63,13 @@ def page_text(html: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(html, _MARKUP, " "), _ADDRESS, " ")
 
 
+def _says(html: Column, unwanted: Sequence[str]) -> Column:
+    """Whether a page's text uses several of the unwanted words; few pages even hold their letters."""
+    letters = sum((F.contains(F.lower(html), F.lit(w)).cast("int") for w in unwanted), F.lit(0))
+    used = F.size(F.array_intersect(_words(page_text(html)), F.array(*(F.lit(w) for w in unwanted)).cast("array<string>")))
+    return F.coalesce(F.when(letters >= _SEVERAL, used >= _SEVERAL), F.lit(False))
+
+
 def split_name(name: str, counts: dict[str, float], total: int) -> list[str]:
     """The likeliest words that make up ``name``; unknown ones get rarer with every letter."""
     best: list[tuple[float, int]] = [(0.0, 0)]
@@ -123,8 +130,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """
     host, path = url_parts(F.col(f"`{url_col}`"))
     text = page_text(F.col(f"`{html_col}`"))
-    says = F.regexp_count(text, F.lit(rf"(?i)\b(?:{'|'.join(unwanted)})\b")) >= _MENTIONS if unwanted else F.lit(False)
-    rows = pages.select(F.col(f"`{id_col}`").alias("id"), host.alias("host"), path.alias("path"), F.coalesce(says, F.lit(False)).alias("says"))
+    rows = pages.select(F.col(f"`{id_col}`").alias("id"), host.alias("host"), path.alias("path"), _says(F.col(f"`{html_col}`"), unwanted).alias("says"))
     words = host_words(rows.select("host"), pages.select(text.alias("text")), unwanted)
     split = rows.join(words, "host", "left").withColumn("bad", F.col("says") | F.coalesce(F.arrays_overlap("words", F.array(*(F.lit(w) for w in unwanted)).cast("array<string>")), F.lit(False)))
     split = split.withColumn("buckets", F.transform(F.concat(F.coalesce("words", F.array().cast("array<string>")), _words(F.col("path"))), lambda w: F.pmod(F.xxhash64(w), F.lit(_BUCKETS))))
