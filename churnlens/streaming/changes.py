@@ -3,11 +3,10 @@
 Current state.  A streaming aggregation keeps, per subscriber, the
 latest-effective change of every attribute (``max_by`` over (changed_at,
 change_id)) in the checkpointed state store.  In update mode each micro-batch
-emits only the subscribers it touched, with their full winner set, and appends
-them to an update log under the batch's id.  Because a winner only ever moves
-to a later-effective change, a late change cannot overwrite a newer one and a
-re-sent copy changes nothing.  The current-state table is the cleaned base with
-each subscriber's newest log row applied.
+emits only the subscribers it touched, with their full winner set, and upserts
+them into the state table.  Because a winner only ever moves to a later-effective
+change, a late change cannot overwrite a newer one and a re-sent copy changes
+nothing.  The current subscriber state is the cleaned base with that table applied.
 
 Monthly churn events.  Copies of a change share its id, so one stateful query
 drops repeated change ids before counting events per month, and another drops
@@ -18,6 +17,8 @@ still counts once.  The state holds one key per churn event, not per change.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +26,6 @@ from pyspark.sql.types import StructType
 
 from churnlens.functions.time import utc_month
 from churnlens.plans.current_state import (
-    CHANGE_FIELDS,
     apply_winners,
     base_rows,
     churn_events,
@@ -33,14 +33,14 @@ from churnlens.plans.current_state import (
 )
 from churnlens.sources.schemas import CHANGES_SCHEMA
 from churnlens.streaming.cleaning import StreamPaths
-from churnlens.streaming.snapshots import latest_per_key, latest_snapshot, read_epochs, write_epoch
+from churnlens.streaming.snapshots import latest_snapshot, read_upserted, upsert_epoch, write_epoch
 from churnlens.streaming.sources import changes_stream
 
 
 def _start(df: DataFrame, mode: str, paths: StreamPaths, name: str, available_now: bool,
-           ) -> StreamingQuery:
+           write=write_epoch) -> StreamingQuery:
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch, epoch_id, paths.output)
+        write(batch, epoch_id, paths.output)
 
     writer = (df.writeStream.outputMode(mode).foreachBatch(publish)
               .option("checkpointLocation", paths.checkpoint).queryName(name))
@@ -53,13 +53,14 @@ def start_winner_stream(spark: SparkSession, source: str, paths: StreamPaths,
                         available_now: bool = False) -> StreamingQuery:
     """Start keeping each subscriber's winning changes as changes arrive."""
     winners = winning_changes(changes_stream(spark, source, pattern, max_files))
-    return _start(winners, "update", paths, "subscriber_winners_stream", available_now)
+    return _start(winners, "update", paths, "subscriber_winners_stream", available_now,
+                  partial(upsert_epoch, key="subscriber_id"))
 
 
 def current_state(spark: SparkSession, clean: DataFrame, paths: StreamPaths) -> DataFrame:
-    """The current subscriber state from the cleaned rows and the winner log so far."""
-    log = read_epochs(spark, paths.output, winning_changes(spark.createDataFrame([], CHANGES_SCHEMA)).schema)
-    winners = latest_per_key(log, "subscriber_id", list(CHANGE_FIELDS))
+    """The current subscriber state from the cleaned rows and the state table."""
+    schema = winning_changes(spark.createDataFrame([], CHANGES_SCHEMA)).schema
+    winners = read_upserted(spark, paths.output, schema, "subscriber_id")
     return apply_winners(base_rows(clean), winners)
 
 
