@@ -32,7 +32,7 @@ from churnlens.plans import (
     services,
     shifts,
 )
-from churnlens.session import fresh_dir
+from churnlens.session import fresh_dir, output_dir
 from churnlens.sources.schemas import clean_schema, quarantine_schema
 from churnlens.sources.sinks import write_table
 from churnlens.sources.tables import EXTRACT, read_changes, read_extract, read_named_extract, table_path
@@ -426,15 +426,19 @@ def churn_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Models ---------------------------------------------------------------------------------
 
+def model_register(spark: SparkSession) -> str:
+    """Where the table of trained churn models lies: ``churn_models`` in the output folder."""
+    return f"{output_dir(spark)}/churn_models"
+
+
 def churn_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and apply the churn model; scores of every subscriber.
 
-    The holdout ROC AUC is written beside the model as ``metrics``.
+    A row of the model register names the data folder, the saved model, its scores and
+    its area under the ROC curve over the holdout.
     """
-    run = fresh_dir(spark, "propensity")
-    result = modeling.churn_propensity(cleaned_without_notes(spark, data_dir), run)
-    (spark.createDataFrame([(float(result.holdout_auc),)], "holdout_auc double")
-     .write.mode("errorifexists").json(f"{run}/metrics"))
+    result = modeling.churn_propensity(cleaned_without_notes(spark, data_dir), fresh_dir(spark, "propensity"))
+    modeling.register_model(spark, model_register(spark), data_dir, result)
     return result.scores
 
 
@@ -446,8 +450,15 @@ def churn_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriber attributes ranked by how much they tell about churn."""
-    return modeling.churn_driver_ranking(cleaned_without_notes(spark, data_dir))
+    """The churn model's attributes, ranked by how far they move its predictions.
+
+    Explains the model last trained for the data folder, and trains one if there is none.
+    """
+    model = modeling.current_model(spark, model_register(spark), data_dir)
+    if model is None:
+        churn_propensity_scores(spark, data_dir)
+        model = modeling.current_model(spark, model_register(spark), data_dir)
+    return modeling.churn_driver_ranking(cleaned_without_notes(spark, data_dir), model)
 
 
 def subscriber_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,14 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from churnlens import jobs
 from churnlens.plans import approximate, modeling
 from churnlens.plans.breakdowns import latest_rows
+from churnlens.sources import read_changes, read_extract
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +23,11 @@ def clean(spark, sf001):
     frame.unpersist()
 
 
+@pytest.fixture(scope="module")
+def fitted(clean, tmp_path_factory):
+    return modeling.churn_propensity(clean, f"{tmp_path_factory.mktemp('model')}/run")
+
+
 def test_quantiles_are_values_of_the_group_within_the_rank_bound(clean):
     rows = approximate.approx_charge_quantiles(clean).collect()
     data = defaultdict(list)
@@ -46,21 +54,19 @@ def test_distinct_customers_within_five_percent(clean):
         assert exact[r.contract] <= r.rows
 
 
-def test_propensity_model_is_saved_and_beats_the_auc_floor(clean, scratch_dir):
-    result = modeling.churn_propensity(clean, f"{scratch_dir}/run")
+def test_propensity_model_is_saved_and_beats_the_auc_floor(clean, fitted):
+    result = fitted
     assert result.holdout_auc >= 0.70
     scores = result.scores.collect()
     assert len(scores) == latest_rows(clean).count()
     assert all(s.churn_probability is not None and 0.0 <= s.churn_probability <= 1.0
                for s in scores)
     assert all(s.in_holdout == (s.subscriber_id % 5 == 0) for s in scores)
-    from pyspark.ml import PipelineModel
-
     assert PipelineModel.load(result.model_path) is not None
 
 
-def test_holdout_subscribers_do_not_change_the_model(clean, scratch_dir):
-    first = modeling.churn_propensity(clean, f"{scratch_dir}/a")
+def test_holdout_subscribers_do_not_change_the_model(clean, fitted, scratch_dir):
+    first = fitted
     flipped = clean.withColumn(
         "churn", F.when(F.pmod("subscriber_id", F.lit(5)) == 0, F.lit("Yes")).otherwise(F.col("churn")))
     second = modeling.churn_propensity(flipped, f"{scratch_dir}/b")
@@ -71,7 +77,7 @@ def test_holdout_subscribers_do_not_change_the_model(clean, scratch_dir):
 
 
 def test_driver_ranking_mutual_information_matches_a_direct_count(clean):
-    ranking = {r.attribute: r for r in modeling.churn_driver_ranking(clean).collect()}
+    ranking = {r.attribute: r for r in modeling.churn_driver_ranking(clean, None).collect()}
     latest = latest_rows(clean).select("contract", "churn").collect()
     n = len(latest)
     joint = Counter((r.contract, r.churn == "Yes") for r in latest)
@@ -83,6 +89,62 @@ def test_driver_ranking_mutual_information_matches_a_direct_count(clean):
         range(1, len(ranking) + 1))
 
 
+def test_driver_ranking_follows_the_fitted_model(clean, fitted, scratch_dir):
+    # Made-up labels for a second model: the payment method alone decides who leaves.
+    told = clean.withColumn("churn", F.when(F.col("payment_method") == "Electronic check", "Yes").otherwise("No"))
+    other = modeling.churn_propensity(told, f"{scratch_dir}/run")
+    # The same rows both times: only the model differs.
+    first, second = (modeling.churn_driver_ranking(clean, PipelineModel.load(m.model_path)).collect() for m in (fitted, other))
+    assert first[0].attribute != "payment_method" and second[0].attribute == "payment_method"
+    assert len(first) == len(second) == len(modeling.CATEGORICAL_FEATURES) + len(modeling.NUMERIC_FEATURES)
+
+
+def test_what_attributes_add_sums_to_the_models_log_odds(clean, fitted):
+    model = PipelineModel.load(fitted.model_path)
+    total = sum(modeling.log_odds_added(model).values(), F.lit(model.stages[-1].intercept))
+    frame = modeling.model_frame(latest_rows(clean)).select("subscriber_id", total.alias("log_odds"))
+    rows = frame.join(fitted.scores, "subscriber_id").collect()
+    assert rows
+    assert max(abs(1 / (1 + math.exp(-r.log_odds)) - r.churn_probability) for r in rows) < 1e-9
+
+
+def test_the_register_finds_a_folders_newest_model(spark, scratch_dir):
+    register = f"{scratch_dir}/register"
+    assert modeling.current_model(spark, register, "a") is None
+    for folder, steps in (("a", 1), ("a", 2), ("b", 3), ("a", None)):  # the last run had nobody to learn from
+        path = steps and f"{scratch_dir}/model-{steps}"
+        if path:
+            PipelineModel([VectorAssembler(inputCols=["x"], outputCol="y")] * steps).write().save(path)
+        result = modeling.PropensityResult(spark.range(0), path, "scores", 0.5 if path else None)
+        modeling.register_model(spark, register, folder, result)
+    assert modeling.registered_models(spark, register).count() == 4
+    assert len(modeling.current_model(spark, register, "a").stages) == 2
+    assert len(modeling.current_model(spark, register, "b").stages) == 3
+
+
+def test_models_of_tables_that_teach_nothing(clean, scratch_dir):
+    nobody = clean.limit(0)
+    empty = modeling.churn_propensity(nobody, f"{scratch_dir}/nobody")
+    assert empty.scores.collect() == [] and empty.model_path is None and empty.holdout_auc is None
+    assert modeling.churn_driver_ranking(nobody, None).collect() == []
+    assignments, profile = modeling.subscriber_clusters(nobody, run_dir=f"{scratch_dir}/segments")
+    assert assignments.collect() == [] and profile.collect() == []
+
+    held_out = modeling.churn_propensity(clean.where("subscriber_id % 5 = 0"), f"{scratch_dir}/held-out")
+    assert {r.churn_probability for r in held_out.scores.collect()} == {0.5}
+
+    loyal = modeling.churn_propensity(clean.where("churn = 'No' AND subscriber_id < 400"), f"{scratch_dir}/loyal")
+    assert all(r.churn_probability < 0.5 for r in loyal.scores.collect()) and loyal.holdout_auc is None
+
+
+@pytest.mark.parametrize("job", [jobs.churn_propensity_scores, jobs.churn_score_backtest, jobs.churn_driver_ranking,
+                                 jobs.subscriber_clusters])
+def test_model_jobs_take_empty_tables(spark, sf0001, scratch_dir, job):
+    for table, read in (("subscriber_extract", read_extract), ("subscriber_changes", read_changes)):
+        read(spark, sf0001).limit(0).write.parquet(f"{scratch_dir}/{table}.parquet")
+    assert job(spark, scratch_dir).collect() == []
+
+
 def test_segments_cover_every_subscriber(clean):
     assignments, profile = modeling.subscriber_clusters(clean)
     everyone = clean.select("subscriber_id").distinct().count()
