@@ -4,7 +4,9 @@ Documents become sets of shingle hashes; equal sets count once. The join then na
 three steps, none of which can lose a link:
 
 1. The widest group is the whole corpus: a set with too few shingles found in any other
-   set has no partner. One shuffle of packed hashes settles that for most documents.
+   set has no partner. Three hashes in eight, the same for every set, settle that for most
+   documents; only the others' hashes are all dealt out. A hash costs more to deal out the
+   more tasks a corpus needs, so this keeps the shuffle in proportion to the text.
 2. The rest are put into groups of similar sets by their least hash, and each is compared
    with its group's leader, the set with the fewest shingles of its own. Most copies are
    linked here, in time that grows with their number, not its square.
@@ -33,6 +35,8 @@ _PART = 2_000_000  # hashes that meet in one task
 _PARTS = 64  # and in how many tasks at least, so that a small corpus keeps a cluster busy, too
 _GROUP = 150_000  # tokens of a group of similar sets
 _COMMON = 1 << 18  # most tokens that are told apart as common
+_TRIED = U8(3 << 61)  # tokens below it are looked for first
+_BITS = 1 << 27  # most bits of the map of sets that can have a partner
 
 
 def _set(text: str | None, size: int) -> np.ndarray:
@@ -52,26 +56,58 @@ def _need(n: np.ndarray | int, percent: int) -> np.ndarray | int:
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), _key(s) if len(s) else None) for x in batch.column(1) for s in (_set(x.as_py(), size),)]
-            yield pa.record_batch([batch.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([k for _, k in found], pa.int64())], names=["id", "n", "set_key"])
+            found = [(len(s), int(np.count_nonzero(s < _TRIED)), _key(s) if len(s) else None) for x in batch.column(1) for s in (_set(x.as_py(), size),)]
+            yield pa.record_batch([batch.column(0), *(pa.array([x[k] for x in found], pa.int64()) for k in range(3))], names=["id", "n", "tried", "set_key"])
 
-    return docs.mapInArrow(run, f"id {docs.schema[0].dataType.simpleString()}, n long, set_key long")
+    return docs.mapInArrow(run, f"id {docs.schema[0].dataType.simpleString()}, n long, tried long, set_key long")
 
 
-def _shared(docs: DataFrame, size: int, parts: int) -> DataFrame:
-    """``id`` (a set), ``found``, ``bytes``: the tokens that other sets have, too."""
+def _found(docs: DataFrame, size: int, tokens: int, possible: np.ndarray | None = None) -> DataFrame:
+    """``FOUND`` rows: the tokens of each set that other sets have, too.
+
+    Without ``possible`` only the tokens below ``_TRIED`` are looked for; with it all tokens,
+    but only of the sets it marks. ``tokens`` says how many there are in all.
+    """
+    parts = max(_PARTS, -(-tokens // _PART))
+
+    def taken(key: int, found: np.ndarray) -> np.ndarray:
+        if possible is None:
+            return found[found < _TRIED]
+        at = key % (64 * len(possible))
+        return found if int(possible[at // 64]) >> at % 64 & 1 else found[:0]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1)
             for part in slices([len(t) if (t := x.as_py()) else 1 for x in texts], _SLICE):
-                sets = {_key(s): s for x in texts[part] for s in (_set(x.as_py(), size),) if len(s)}
+                sets = {k: t for x in texts[part] for s in (_set(x.as_py(), size),) if len(s) and len(t := taken(k := _key(s), s))}
                 if sets:
                     ids, hashes = np.repeat(np.array(list(sets), np.int64), [len(s) for s in sets.values()]), np.concatenate(list(sets.values()))
                     yield repeats.packed_batch(list(repeats.pack(ids, hashes, (hashes % U8(parts)).astype(np.int64), within=False)))
 
-    found = repeats.dealt(docs.mapInArrow(pack, repeats.PACKED), parts).groupBy("part").applyInArrow(repeats.settle(within=False), repeats.FOUND)
-    return found.groupBy(F.col("id").alias("set_key")).agg(F.collect_list("hashes").alias("found"), F.sum(F.octet_length("hashes")).alias("bytes"))
+    return repeats.dealt(docs.mapInArrow(pack, repeats.PACKED), parts).groupBy("part").applyInArrow(repeats.settle(within=False), repeats.FOUND)
+
+
+def _possible(tried: DataFrame, sizes: DataFrame, percent: int, bits: int) -> tuple[np.ndarray, int]:
+    """A bit map of the sets that can have a partner, by their keys, and their tokens in all.
+
+    A set lacks at most so many of its tokens in a partner; one that misses more of those
+    tried has none. Where two keys share a bit, a set too many is marked, but never one too few.
+    """
+    seen = tried.groupBy(F.col("id").alias("set_key")).agg((F.sum(F.octet_length("hashes")) / 8).alias("seen"))
+    able = sizes.join(seen, "set_key", "left").where((F.col("tried") - F.coalesce("seen", F.lit(0))) * 100 <= F.col("n") * (100 - percent))
+    at = able.select("n", F.pmod("set_key", F.lit(bits)).alias("at"))
+    words = at.groupBy(F.expr("at div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, CAST(at % 64 AS INT)))").alias("mark"), F.sum("n").alias("n")).toArrow()
+    marks = np.zeros(bits // 64, U8)
+    marks[words["word"].to_numpy()] = words["mark"].to_numpy().astype(U8)
+    return marks, int(words["n"].to_numpy().sum())
+
+
+def _shared(docs: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
+    """``set_key``, ``found``, ``bytes``: the tokens that other sets have, too, for all sets that can have a partner."""
+    total, tried = sizes.agg(F.count("*"), F.coalesce(F.sum("tried"), F.lit(0))).first()
+    possible, tokens = _possible(_found(docs, size, tried), sizes, percent, min(_BITS, 1 << (16 * total + 64).bit_length()))
+    return _found(docs, size, tokens, possible).groupBy(F.col("id").alias("set_key")).agg(F.collect_list("hashes").alias("found"), F.sum(F.octet_length("hashes")).alias("bytes"))
 
 
 _MEMBER = "set_key long, n long, r long, tokens binary, bucket long"
@@ -195,9 +231,8 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     digest = stored(_sets(rows, words), "shingle-sets")
-    parts = max(_PARTS, -(-(digest.agg(F.sum("n")).first()[0] or 0) // _PART))
-    sizes = digest.where("n > 0").groupBy("set_key").agg(F.first("n").alias("n"), F.min("id").alias("least"))
-    able = _shared(rows, words, parts).join(sizes, "set_key").where(F.col("bytes") / 8 * 100 >= F.col("n") * percent)
+    sizes = digest.where("n > 0").groupBy("set_key").agg(F.first("n").alias("n"), F.first("tried").alias("tried"), F.min("id").alias("least"))
+    able = _shared(rows, sizes, words, percent).join(sizes, "set_key").where(F.col("bytes") / 8 * 100 >= F.col("n") * percent)
     sets = stored(able.select("set_key", "n", "found").mapInArrow(_members, _MEMBER), "similar-sets")
 
     # A bucket's linked sets are one class, its other sets are not.
