@@ -69,3 +69,15 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (200, 139)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 140)} | {200: 100}
+
+
+def test_only_sets_that_can_have_a_partner_are_dealt_out_whole(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(200)) for _ in range(300)]
+    texts.append(texts[0].replace(" ", " new ", 1))  # all made up; the last is like the first
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(2)
+    sizes = jaccard._sets(df, 5).drop("id")
+    marks, tokens = jaccard._possible(jaccard._found(df, 5, 1), sizes, 80, 1 << 16)
+    keys = [jaccard._key(jaccard._set(texts[k], 5)) % (1 << 16) for k in (0, 300)]
+    assert all(int(marks[k // 64]) >> k % 64 & 1 for k in keys)
+    assert tokens < 5 * 200  # of 60,000
