@@ -154,3 +154,12 @@ def test_segments_cover_every_subscriber(clean):
     assert [r.segment for r in rows] == list(range(len(rows)))
     tenures = [r.avg_tenure for r in rows if r.avg_tenure is not None]  # none in a segment without tenures
     assert tenures == sorted(tenures)
+
+
+def test_training_frames_are_dealt_out_by_their_rows(spark, scratch_dir):
+    spark.range(1000).coalesce(1).write.parquet(f"{scratch_dir}/frame")
+    frame = spark.read.parquet(f"{scratch_dir}/frame")
+    dealt = modeling.for_training(frame, task_rows=100)
+    assert max(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()) <= 200
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+    assert modeling.for_training(frame) is frame  # few rows stay as they are
