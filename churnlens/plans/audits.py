@@ -70,28 +70,20 @@ def subscriber_quality_profile(extract: DataFrame) -> DataFrame:
 
     The columns are unpivoted into (column, value) pairs and counted per distinct
     pair first, so each value's checks run once per partition and the shuffle
-    carries one row per distinct value, not one per input row.  An empty extract gives a
-    row of zeros for each column.
+    carries one row per distinct value, not one per input row.  A pair holds only the
+    column's position beside the value, as each task keeps its distinct pairs in memory.
+    An empty extract gives a row of zeros for each column.
     """
     fields = list(extract.schema.fields)
-    pairs = []
-    for pos, f in enumerate(fields):
-        is_text = isinstance(f.dataType, StringType)
-        pairs.append(F.struct(
-            F.lit(pos).alias("pos"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(is_text).alias("is_text"),
-            F.lit(f.name in NUMERIC_TEXT_COLUMNS).alias("is_numeric_text"),
-            F.col(f.name).cast("string").alias("value"),
-        ))
-    long = extract.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    per_value = (long.groupBy("pos", "column_name", "is_text", "is_numeric_text", "value")
-                 .agg(F.count(F.lit(1)).alias("n")))
+    long = extract.select(F.posexplode(F.array(*[F.col(f.name).cast("string") for f in fields])).alias("pos", "value"))
+    per_value = long.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
     n = F.col("n")
-    blank = F.col("is_text") & v.isNotNull() & is_blank(v)
-    untrimmed = F.col("is_text") & v.isNotNull() & ~is_blank(v) & (v != trimmed(v))
-    unparseable = (F.col("is_numeric_text") & v.isNotNull() & ~is_blank(v)
+    is_text = F.col("pos").isin([i for i, f in enumerate(fields) if isinstance(f.dataType, StringType)])
+    is_numeric_text = F.col("pos").isin([i for i, f in enumerate(fields) if f.name in NUMERIC_TEXT_COLUMNS])
+    blank = is_text & v.isNotNull() & is_blank(v)
+    untrimmed = is_text & v.isNotNull() & ~is_blank(v) & (v != trimmed(v))
+    unparseable = (is_numeric_text & v.isNotNull() & ~is_blank(v)
                    & ~clean_text(v).rlike(PLAIN_NUMERAL))
 
     def total_where(cond):
