@@ -13,6 +13,8 @@ three steps, none of which can lose a link:
 3. Groups are cut to a size that fits a task, and the matrix holds each group's union of
    tokens. Two groups meet only if a set of one can reach the limit with tokens from the
    other's union and they are not in one class yet; only then are their members compared.
+   One rare token in common is not enough: it must leave both sets so many tokens behind it
+   that they can still be alike. So the groups compared grow with the links, not with chance.
 """
 
 from __future__ import annotations
@@ -154,12 +156,16 @@ def _common(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pairs(grouped: DataFrame, percent: int) -> DataFrame:
-    """Groups (``g``, ``h``) of which one's union can hold enough of a set of the other."""
+    """Groups (``g``, ``h``) of which one's union can hold enough of a set of the other.
+
+    All sets order their tokens alike. Behind the first one that two sets share lies all else
+    that they share, so what is left of a set there limits the size of its partners (``most``).
+    """
     token, count = _common(grouped)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, groups, sides = [], [], []
+            keys, groups, sides, sizes, most = [], [], [], [], []
             for tokens, n, group, side in zip(*(batch.column(c).to_pylist() for c in ("tokens", "n", "g", "side")), strict=True):
                 tokens = np.frombuffer(tokens, U8)
                 take = len(tokens) - _need(n, percent) + 1  # a partner shares one of the rarest so many
@@ -170,11 +176,14 @@ def _pairs(grouped: DataFrame, percent: int) -> DataFrame:
                 keys.append(tokens[np.lexsort((tokens, rank))[:take]])
                 groups.append(np.full(len(keys[-1]), group))
                 sides.append(np.full(len(keys[-1]), side))
-            yield pa.record_batch([pa.array(np.concatenate(keys).astype(np.int64)), pa.array(np.concatenate(groups)), pa.array(np.concatenate(sides))], names=["token", "g", "side"])
-
-    matrix = stored(grouped.select("tokens", "n", "g", "side").mapInArrow(run, "token long, g long, side long").distinct(), "token-groups")
-    other = matrix.select("token", F.col("g").alias("h"), F.col("side").alias("other"))
-    met = matrix.join(other, "token").where("g < h AND side != other").select("g", "h").distinct()
+                sizes.append(np.full(len(keys[-1]), n))
+                most.append(((100 + percent) * (len(tokens) - np.arange(len(keys[-1]))) - percent * n) // percent)
+            yield pa.record_batch([pa.array(np.concatenate(keys).astype(np.int64)), *(pa.array(np.concatenate(x)) for x in (groups, sides, sizes, most))], names=["token", "g", "side", "n", "most"])
+
+    found = grouped.select("tokens", "n", "g", "side").mapInArrow(run, "token long, g long, side long, n long, most long")
+    matrix = stored(found.groupBy("token", "g", "side").agg(F.min("n").alias("n"), F.max("most").alias("most")), "token-groups")
+    other = matrix.select("token", F.col("g").alias("h"), F.col("side").alias("other"), F.col("n").alias("other_n"), F.col("most").alias("other_most"))
+    met = matrix.join(other, "token").where("g < h AND side != other AND n <= other_most AND other_n <= most").select("g", "h").distinct()
     return met.unionByName(grouped.where("NOT linked").select("g", F.col("g").alias("h")).distinct())
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from churnlens.llm import jaccard
 from churnlens.llm.components import components
 
@@ -81,3 +83,10 @@ def test_only_sets_that_can_have_a_partner_are_dealt_out_whole(spark):
     keys = [jaccard._key(jaccard._set(texts[k], 5)) % (1 << 16) for k in (0, 300)]
     assert all(int(marks[k // 64]) >> k % 64 & 1 for k in keys)
     assert tokens < 5 * 200  # of 60,000
+
+
+def test_one_rare_token_in_common_does_not_open_groups(spark):
+    sets = [range(100), [*range(90), *range(200, 210)], [15, *range(1000, 1099)]]  # the first two are alike
+    rows = [(bytearray(np.array(x, np.uint64).tobytes()), 100, 100, g, g, True) for g, x in enumerate(sets)]
+    grouped = spark.createDataFrame(rows, "tokens binary, n long, r long, g long, side long, linked boolean")
+    assert [tuple(r) for r in jaccard._pairs(grouped, 80).collect()] == [(0, 1)]
