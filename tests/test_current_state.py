@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.plans import current_state
 from churnlens.plans.cleaning import clean_subscribers
@@ -97,3 +98,11 @@ def test_migration_counts_only_real_moves(spark):
     ])
     rows = [tuple(r) for r in current_state.contract_migration_counts(clean, changes).collect()]
     assert rows == [("Month-to-month", "One year", 1)]
+
+
+def test_a_merge_sorts_a_bounded_number_of_rows_in_a_task(spark):
+    rows = spark.range(400).select((F.col("id") % 200).alias("subscriber_id"))
+    dealt = current_state.for_sorting(rows, task_rows=2)
+    assert dealt.rdd.getNumPartitions() == 200
+    assert dealt.select("subscriber_id", F.spark_partition_id()).distinct().count() == 200
+    assert current_state.for_sorting(rows, task_rows=400) is rows
