@@ -29,6 +29,7 @@ from churnlens.plans.current_state import (
     apply_winners,
     base_rows,
     churn_events,
+    for_sorting,
     winning_changes,
 )
 from churnlens.sources.schemas import CHANGES_SCHEMA
@@ -61,7 +62,7 @@ def current_state(spark: SparkSession, clean: DataFrame, paths: StreamPaths) ->
     """The current subscriber state from the cleaned rows and the state table."""
     schema = winning_changes(spark.createDataFrame([], CHANGES_SCHEMA)).schema
     winners = read_upserted(spark, paths.output, schema, "subscriber_id")
-    return apply_winners(base_rows(clean), winners)
+    return apply_winners(base_rows(for_sorting(clean)), winners)
 
 
 def start_monthly_event_streams(spark: SparkSession, source: str, events: StreamPaths,
