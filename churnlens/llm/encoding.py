@@ -1,7 +1,7 @@
 """Token ids of texts from a public tokenizer file, each distinct word encoded once.
 
 Loaded inside tasks. A word's ids are remembered, so running text costs a lookup a word;
-what is remembered is dropped when it grows past a fixed number of words.
+those not met while a fixed number of others were are forgotten.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ import os
 import re
 import struct
 import unicodedata
+from collections.abc import Callable, Iterator
 
-_KEEP = 1_000_000  # words remembered by one Python worker
+_KEEP = 300_000  # words met before older ones are forgotten; a Python worker remembers up to twice as many
 #: A white-space character goes with the word behind it; further ones before it stand alone.
 _SPACED = re.compile(r"\s\S+|\S+|\s+(?=\s\S)|\s+")
 #: Where a word ends and its punctuation starts.
@@ -48,7 +49,7 @@ class Encoder:
         self.parts = not self.spaced and ids("ab.") == ids("ab") + ids(".")
         #: Latin words may skip the steps before the model, which leave them as they are.
         self.direct = self.parts and self.folds and all(ids(w) == self._model_ids(w) for w in ("ab", "été", "straße"))
-        self.known: dict[str, bytes] = {}
+        self.known = _Known(self._encoded, {})
 
     def units(self, text: str) -> list[str] | None:
         """Pieces whose ids do not depend on each other; None if that isn't certain."""
@@ -64,25 +65,35 @@ class Encoder:
     def _model_ids(self, word: str) -> list[int]:
         return [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTES))]
 
-    def learn(self, units: set[str]) -> None:
-        """Encode the units not yet known."""
+    def _encoded(self, word: str) -> bytes:
+        if self.direct and word.isalpha() and word == word.lower() and (word.isascii() or max(word) < "\u0250" and unicodedata.is_normalized("NFC", word)):
+            return _bytes(self._model_ids(word))
+        return _bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def each(self, units: list[str]) -> Iterator[bytes]:
+        """The ids of every unit, in order."""
         if len(self.known) > _KEEP:
-            self.known.clear()
-        new = [u for u in units if u not in self.known]
-        if self.direct:
-            latin = [u for u in new if u.isalpha() and u == u.lower() and max(u) < "\u0250" and unicodedata.is_normalized("NFC", u)]
-            self.known.update((u, _bytes(self._model_ids(u))) for u in latin)
-            new = [u for u in new if u not in self.known]
-        for unit, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[unit] = _bytes(found.ids)
+            self.known = _Known(self._encoded, self.known)
+        return map(self.known.__getitem__, units)
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
         units = self.units(text)
         if units is None:
             return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        self.learn(set(units))
-        return b"".join(map(self.known.__getitem__, units))
+        return b"".join(self.each(units))
+
+
+class _Known(dict[str, bytes]):
+    """Ids of words; of a word not yet in it they are taken from an older such table, or found by ``encode``."""
+
+    def __init__(self, encode: Callable[[str], bytes], older: dict[str, bytes]) -> None:
+        self.encode, self.older = encode, dict(older)
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        self[word] = found = self.encode(word) if found is None else found
+        return found
 
 
 def _bytes(ids: list[int]) -> bytes:

@@ -26,9 +26,8 @@ def _blocks(own: Encoder, text: str) -> tuple[np.ndarray, np.ndarray]:
     if units is None:
         at = np.array([start for start, _ in own.tokenizer.encode(text, add_special_tokens=False).offsets], np.int64)
         return np.unique(at, return_counts=True)
-    own.learn(set(units))
     sizes = np.array([len(u) for u in units], np.int64)
-    return np.cumsum(sizes) - sizes, np.array([len(own.known[u]) // 4 for u in units], np.int64)
+    return np.cumsum(sizes) - sizes, np.array([len(ids) // 4 for ids in own.each(units)], np.int64)
 
 
 def _splice(text: str, left: tuple, right: tuple, start: int, spaced: bool) -> int | None:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.storage import stored
-from churnlens.llm.words import mix, utf8, word_hashes
+from churnlens.llm.words import mix, slices, utf8, word_hashes
 
 U8 = np.uint64
 _DISCOUNT = 0.75
@@ -27,6 +27,7 @@ _CHANCE = 15.0  # least G-squared of a difference between the classes
 _TIMES = 3  # and least factor by which toxic text has more than its part
 _PLAIN = bytes.maketrans(bytes(range(128)), bytes(c if chr(c).isalnum() else 32 for c in range(128)).lower())
 _PAIR = U8(0x9E3779B97F4A7C15)
+_SLICE = 4_000_000  # characters of text whose words are sorted at a time
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -79,17 +80,18 @@ def _counts(rows: DataFrame, among: np.ndarray | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: tuple[list, list] = ([], [])
-            for text, toxic in zip(batch.column(0), batch.column(1), strict=True):
-                words = _words(text.as_py())
-                if len(words):
-                    keep = slice(None) if among is None else _lookup(among, words)[1]
-                    found[toxic.as_py()].append((words[keep], words[keep] if among is None else _pairs(words)[keep]))
-            for label, parts in enumerate(found):
-                if parts:
-                    pair, at, n = np.unique(np.concatenate([x[1] for x in parts]), return_index=True, return_counts=True)
-                    word = np.concatenate([x[0] for x in parts])[at]
-                    yield pa.record_batch([pa.array(word.astype(np.int64)), pa.array(pair.astype(np.int64)), pa.array(n * (label == 0)), pa.array(n * (label == 1))], names=["word", "pair", "n0", "n1"])
+            for part in slices([len(t) if (t := x.as_py()) else 1 for x in batch.column(0)], _SLICE):
+                found: tuple[list, list] = ([], [])
+                for text, toxic in zip(batch.column(0)[part], batch.column(1)[part], strict=True):
+                    words = _words(text.as_py())
+                    if len(words):
+                        keep = slice(None) if among is None else _lookup(among, words)[1]
+                        found[toxic.as_py()].append((words[keep], words[keep] if among is None else _pairs(words)[keep]))
+                for label, parts in enumerate(found):
+                    if parts:
+                        pair, at, n = np.unique(np.concatenate([x[1] for x in parts]), return_index=True, return_counts=True)
+                        word = np.concatenate([x[0] for x in parts])[at]
+                        yield pa.record_batch([pa.array(word.astype(np.int64)), pa.array(pair.astype(np.int64)), pa.array(n * (label == 0)), pa.array(n * (label == 1))], names=["word", "pair", "n0", "n1"])
 
     counted = rows.mapInArrow(run, "word long, pair long, n0 long, n1 long").groupBy("word", "pair").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
     if among is None:

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from churnlens.llm import quality, toxicity
@@ -63,3 +64,14 @@ def test_quality_measures_and_verdicts(spark):
         assert r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words)
         assert r.kept == (i < 40)
     assert quality.quality_verdicts(df.limit(0), trusted).count() == 0
+
+
+def test_word_counts_do_not_depend_on_how_much_text_is_sorted_at_a_time(spark, monkeypatch):
+    rows = spark.createDataFrame([("one two one", 0), (None, 1), ("two three", 1), ("", 0), ("one two", 1)] * 5, "text string, toxic int").coalesce(1)
+    among = np.sort(toxicity._words("one two"))
+
+    def counted(size):
+        monkeypatch.setattr(toxicity, "_SLICE", size)
+        return [sorted(map(tuple, toxicity._counts(rows, *a).groupBy("word").agg(F.sum("n0"), F.sum("n1")).collect())) for a in ((), (among,))]
+
+    assert counted(7) == counted(10**9)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from churnlens.llm import packing, token_counts
+from churnlens.llm import encoding, packing, token_counts
 from churnlens.llm.encoding import Encoder
 
 COUNTED, PACKED = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -45,6 +45,17 @@ def test_remembered_words_give_the_library_ids():
             assert np.frombuffer(own.ids(text or ""), "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_in_use_are_remembered_and_others_forgotten(monkeypatch):
+    monkeypatch.setattr(encoding, "_KEEP", 3)
+    own = Encoder(PACKED)
+    want = own.ids("common")
+    for n in range(40):
+        own.ids(f"common {'rare' * (n + 1)}")
+    assert len(own.known) + len(own.known.older) <= 2 * (3 + 2)
+    own.known.encode = None  # the word must be found without it
+    assert own.ids("common") == want
+
+
 def test_pieces_make_up_every_document(spark):
     texts = made_texts()
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(2)
