@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from churnlens import jobs
-from churnlens.plans import approximate, modeling
+from churnlens.plans import approximate, current_state, modeling
 from churnlens.plans.breakdowns import latest_rows
 from churnlens.sources import read_changes, read_extract
 
@@ -163,3 +163,10 @@ def test_training_frames_are_dealt_out_by_their_rows(spark, scratch_dir):
     assert max(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()) <= 200
     assert sorted(r.id for r in dealt.collect()) == list(range(1000))
     assert modeling.for_training(frame) is frame  # few rows stay as they are
+
+
+def test_training_picks_latest_rows_in_bounded_tasks(spark, clean, scratch_dir, monkeypatch):
+    monkeypatch.setattr(current_state.for_sorting, "__defaults__", (100,))
+    held_out = clean.where("subscriber_id % 5 = 0")  # nobody to learn from, so the rows are only picked and scored
+    assert modeling.churn_propensity(held_out, f"{scratch_dir}/run").scores.count() == held_out.select("subscriber_id").distinct().count()
+    assert len(spark.read.parquet(f"{scratch_dir}/run/model_frame/*").inputFiles()) >= held_out.count() // 200
