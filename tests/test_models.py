@@ -170,3 +170,14 @@ def test_training_picks_latest_rows_in_bounded_tasks(spark, clean, scratch_dir,
     held_out = clean.where("subscriber_id % 5 = 0")  # nobody to learn from, so the rows are only picked and scored
     assert modeling.churn_propensity(held_out, f"{scratch_dir}/run").scores.count() == held_out.select("subscriber_id").distinct().count()
     assert len(spark.read.parquet(f"{scratch_dir}/run/model_frame/*").inputFiles()) >= held_out.count() // 200
+
+
+def test_models_pick_latest_rows_in_bounded_tasks(clean, monkeypatch):
+    def ranked():
+        ranking = modeling.churn_driver_ranking(clean, None)
+        return [(r.rank, r.attribute, r["values"]) for r in ranking.collect()], ranking._jdf.queryExecution().toString()
+
+    want, _ = ranked()
+    monkeypatch.setattr(current_state.for_sorting, "__defaults__", (500,))
+    got, plan = ranked()
+    assert "REPARTITION_BY_NUM" in plan and got == want
